@@ -201,3 +201,221 @@ SELECT mode, route, stop_id, count(*)::BIGINT AS observation_count,
        count(*) FILTER (WHERE is_delayed)::BIGINT AS delayed_count,
        {_pct("count(*) FILTER (WHERE is_delayed)", "count(*)")} AS pct_delayed
 FROM observations GROUP BY mode, route, stop_id"""
+
+_HW = "WITH " + HISTORY_CTES
+
+BUS_BUNCHING_SQL = _HW + f"""
+SELECT mode, route, stop_id, destination, hour_of_day, count(*)::BIGINT AS observation_count,
+       count(*) FILTER (WHERE headway_minutes <= 2)::BIGINT AS bunched_count,
+       {_pct("count(*) FILTER (WHERE headway_minutes <= 2)", "count(*)")} AS pct_bunched
+FROM headways GROUP BY mode, route, stop_id, destination, hour_of_day"""
+
+HEADWAY_REGULARITY_SQL = _HW + """
+SELECT * FROM (
+    SELECT mode, route, stop_id, destination, hour_of_day, day_of_week,
+           count(*)::BIGINT AS observation_count, avg(headway_minutes) AS mean_headway_minutes,
+           stddev_pop(headway_minutes) AS stddev_headway_minutes,
+           stddev_pop(headway_minutes) / avg(headway_minutes) AS cv
+    FROM headways GROUP BY mode, route, stop_id, destination, hour_of_day, day_of_week) g
+WHERE observation_count >= 2"""
+
+EXPECTED_WAIT_SQL = _HW + """
+SELECT mode, route, stop_id, destination, hour_of_day, count(*)::BIGINT AS observation_count,
+       sum(headway_minutes * headway_minutes) / (2.0 * sum(headway_minutes)) AS expected_wait_minutes,
+       avg(headway_minutes) / 2.0 AS half_headway_minutes,
+       sum(headway_minutes * headway_minutes) / (2.0 * sum(headway_minutes))
+         - avg(headway_minutes) / 2.0 AS excess_wait_minutes
+FROM headways GROUP BY mode, route, stop_id, destination, hour_of_day"""
+
+HEADWAY_PERCENTILES_SQL = _HW + """
+SELECT mode, route, stop_id, destination, hour_of_day, day_of_week,
+       count(*)::BIGINT AS observation_count,
+       quantile_cont(headway_minutes, 0.5) AS p50_headway_minutes,
+       quantile_cont(headway_minutes, 0.9) AS p90_headway_minutes,
+       quantile_cont(headway_minutes, 0.95) AS p95_headway_minutes
+FROM headways GROUP BY mode, route, stop_id, destination, hour_of_day, day_of_week"""
+
+ROUTE_HEADWAY_ROLLUP_SQL = _HW + """
+SELECT mode, route, hour_of_day, day_of_week, count(*)::BIGINT AS observation_count,
+       avg(headway_minutes) AS avg_headway_minutes,
+       quantile_cont(headway_minutes, 0.9) AS p90_headway_minutes,
+       max(headway_minutes)::BIGINT AS max_headway_minutes
+FROM headways GROUP BY mode, route, hour_of_day, day_of_week"""
+
+WORST_WAITS_TOP10_SQL = _HW + """,
+cand AS (
+    SELECT mode, route, stop_id, destination, hour_of_day, count(*)::BIGINT AS observation_count,
+           avg(headway_minutes) AS avg_headway_minutes,
+           quantile_cont(headway_minutes, 0.9) AS p90_headway_minutes
+    FROM headways
+    WHERE route IS NOT NULL AND stop_id IS NOT NULL AND destination IS NOT NULL
+    GROUP BY mode, route, stop_id, destination, hour_of_day
+    HAVING count(*) >= 20
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY mode ORDER BY p90_headway_minutes DESC,
+                                 avg_headway_minutes DESC, route, stop_id, destination,
+                                 hour_of_day)::BIGINT AS rank
+    FROM cand
+)
+SELECT mode, rank, route, stop_id, destination, hour_of_day, observation_count, avg_headway_minutes,
+       p90_headway_minutes
+FROM ranked WHERE rank <= 10"""
+
+DAILY_VISIT_COUNTS_SQL = _HW + """
+SELECT mode, route, stop_id, destination, predicted_arrival::DATE AS visit_date,
+       count(*)::BIGINT AS visits,
+       count(DISTINCT CASE WHEN mode = 'train' THEN run_number ELSE vehicle_id END)::BIGINT AS vehicles,
+       count(*) FILTER (WHERE is_delayed)::BIGINT AS delayed_visits
+FROM arrival_history GROUP BY ALL"""
+
+VEHICLE_DAILY_ACTIVITY_SQL = _HW + """
+SELECT mode, vehicle, activity_date, count(*)::BIGINT AS visits,
+       count(DISTINCT stop_id)::BIGINT AS stops, list_sort(list_distinct(list(route))) AS routes,
+       min(predicted_arrival) AS first_arrival, max(predicted_arrival) AS last_arrival
+FROM (SELECT *, CASE WHEN mode = 'train' THEN run_number ELSE vehicle_id END AS vehicle,
+             predicted_arrival::DATE AS activity_date FROM arrival_history) h
+WHERE vehicle IS NOT NULL
+GROUP BY mode, vehicle, activity_date"""
+
+PREDICTION_LEAD_TIMES_SQL = "WITH " + HISTORY_CTES + """,
+b AS (SELECT mode, route, (floor(minutes_away / 5) * 5)::BIGINT AS bucket_start,
+             count(*)::BIGINT AS row_count
+      FROM combined GROUP BY ALL)
+SELECT mode, route, bucket_start, row_count,
+       row_count * 100.0 / sum(row_count) OVER (PARTITION BY mode, route) AS share_pct
+FROM b"""
+
+PREDICTION_STABILITY_SQL = "WITH " + HISTORY_CTES + """,
+firsts AS (
+    SELECT mode, vehicle, stop_id, visit_number, predicted_arrival AS first_arrival, n FROM (
+        SELECT *, count(*) OVER (PARTITION BY mode, vehicle, stop_id, visit_number) AS n,
+               row_number() OVER (PARTITION BY mode, vehicle, stop_id, visit_number
+                                  ORDER BY collected_at, predicted_arrival, prediction_made_at) AS rn
+        FROM numbered) x WHERE rn = 1
+),
+finals AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY mode, vehicle, stop_id, visit_number
+            ORDER BY collected_at DESC NULLS LAST, predicted_arrival DESC NULLS LAST,
+                     prediction_made_at DESC NULLS LAST, mode DESC NULLS LAST,
+                     run_number DESC NULLS LAST, vehicle_id DESC NULLS LAST, route DESC NULLS LAST,
+                     stop_name DESC NULLS LAST, stop_id DESC NULLS LAST,
+                     destination DESC NULLS LAST, is_delayed DESC NULLS LAST,
+                     hour_of_day DESC NULLS LAST, day_of_week DESC NULLS LAST,
+                     day_name DESC NULLS LAST, minutes_away DESC NULLS LAST) AS rn
+        FROM numbered) x WHERE rn = 1
+)
+SELECT f.mode, f.route, f.hour_of_day, count(*)::BIGINT AS visits,
+       count(*) FILTER (WHERE s.n >= 2)::BIGINT AS multi_poll_visits,
+       avg(abs(epoch(f.predicted_arrival) - epoch(s.first_arrival))) AS mean_abs_drift_seconds,
+       count(*) FILTER (WHERE abs(epoch(f.predicted_arrival) - epoch(s.first_arrival)) > 120)::BIGINT
+         AS moved_over_2min
+FROM finals f JOIN firsts s
+  ON f.mode = s.mode AND f.vehicle IS NOT DISTINCT FROM s.vehicle
+ AND f.stop_id IS NOT DISTINCT FROM s.stop_id AND f.visit_number = s.visit_number
+GROUP BY f.mode, f.route, f.hour_of_day"""
+
+_SERVICES = """,
+services AS (
+    SELECT DISTINCT mode, route, destination, stop_name, stop_id FROM headway_stats
+    WHERE mode IS NOT NULL AND route IS NOT NULL AND destination IS NOT NULL
+      AND stop_name IS NOT NULL AND stop_id IS NOT NULL
+)"""
+
+
+def _rollup_sql(source: str, keys: str, where: str = "TRUE") -> str:
+    """Count-weighted roll-up of statistics rows per service, rounded half away from zero."""
+    def wmean(col: str) -> str:
+        s = f"sum(round(h.{col} * 10)::BIGINT * h.observation_count)"
+        n = "sum(h.observation_count)"
+        return f"(((2 * {s} + {n}) // (2 * {n}))::BIGINT / 10.0)"
+    return f"""
+SELECT s.mode, s.route, s.destination, s.stop_name, {keys},
+       sum(h.observation_count)::BIGINT AS observation_count,
+       {wmean("avg_headway_minutes")} AS avg_headway_minutes,
+       {wmean("p90_headway_minutes")} AS p90_headway_minutes,
+       max(h.max_headway_minutes)::BIGINT AS max_headway_minutes
+FROM {source} h JOIN services s
+  ON h.mode = s.mode AND h.route = s.route AND h.destination = s.destination AND h.stop_id = s.stop_id
+WHERE {where}
+GROUP BY ALL"""
+
+
+_CELL_KEYS = "h.hour_of_day, h.day_of_week, h.day_name"
+HEADWAY_HEATMAP_SQL = _HW + _SERVICES + _rollup_sql("headway_stats", _CELL_KEYS)
+HEATMAP_WEEKDAYS_RECENT_SQL = _HW + _SERVICES + _rollup_sql(
+    "headway_stats", _CELL_KEYS,
+    "h.day_of_week BETWEEN 1 AND 5 AND h.collected_date >= DATE '2026-03-28' - INTERVAL 7 DAY")
+HEATMAP_WEEKENDS_SQL = _HW + _SERVICES + _rollup_sql("headway_stats", _CELL_KEYS, "h.day_of_week IN (0, 6)")
+HEADWAY_TREND_SQL = _HW + _SERVICES + _rollup_sql("headway_stats", "h.collected_date")
+
+_HEATMAP_CTE = _SERVICES + ",\nheatmap AS (" + _rollup_sql("headway_stats", _CELL_KEYS) + "\n)"
+
+HEADWAY_SUMMARY_SQL = _HW + _HEATMAP_CTE + """,
+sums AS (
+    SELECT mode, route, destination, stop_name, sum(observation_count)::BIGINT AS n,
+           sum(round(avg_headway_minutes * 10)::BIGINT * observation_count)::BIGINT AS s_avg,
+           sum(round(p90_headway_minutes * 10)::BIGINT * observation_count)::BIGINT AS s_p90,
+           max(max_headway_minutes)::BIGINT AS max_headway_minutes
+    FROM heatmap GROUP BY ALL
+)
+SELECT mode, route, destination, stop_name, n AS observation_count,
+       (CASE WHEN 2 * (s_avg % n) > n OR (2 * (s_avg % n) = n AND (s_avg // n) % 2 = 1)
+             THEN s_avg // n + 1 ELSE s_avg // n END) / 10.0 AS avg_headway_minutes,
+       (CASE WHEN 2 * (s_p90 % n) > n OR (2 * (s_p90 % n) = n AND (s_p90 // n) % 2 = 1)
+             THEN s_p90 // n + 1 ELSE s_p90 // n END) / 10.0 AS p90_headway_minutes,
+       max_headway_minutes
+FROM sums"""
+
+
+def _matrix_sql(source: str, keys: str, metric: str) -> str:
+    hours = ",\n       ".join(
+        f"max(CASE WHEN hour_of_day = {h} THEN {metric} END)::DOUBLE AS hour_{h}" for h in range(24))
+    return f"""
+SELECT {keys}, day_name, day_of_week, ((day_of_week + 6) % 7)::BIGINT AS weekday_order,
+       {hours}
+FROM {source} GROUP BY {keys}, day_name, day_of_week"""
+
+
+HEATMAP_MATRIX_SQL = _HW + _HEATMAP_CTE + _matrix_sql(
+    "heatmap", "mode, route, destination, stop_name", "avg_headway_minutes")
+
+ON_TIME_MATRIX_SQL = "WITH " + OBSERVATION_CTES + f""",
+rates AS (
+    SELECT mode, route, hour_of_day, day_of_week, day_name,
+           {_pct("count(*) FILTER (WHERE NOT is_delayed)", "count(*)")} AS pct_on_time
+    FROM observations WHERE route IS NOT NULL
+    GROUP BY mode, route, hour_of_day, day_of_week, day_name
+)""" + _matrix_sql("rates", "mode, route", "pct_on_time")
+
+LIST_MODES_SQL = _HW + """
+SELECT mode, upper(left(mode, 1)) || lower(substr(mode, 2)) AS label,
+       row_number() OVER (ORDER BY mode)::BIGINT AS position
+FROM (SELECT DISTINCT mode FROM headway_stats WHERE mode IS NOT NULL) m"""
+
+LIST_ROUTES_SQL = _HW + """
+SELECT mode, route, label,
+       row_number() OVER (PARTITION BY mode ORDER BY
+           CASE WHEN regexp_full_match(label, '[0-9]+') THEN label::DECIMAL(38, 0) END NULLS LAST,
+           label, route)::BIGINT AS position
+FROM (SELECT DISTINCT mode, route,
+             CASE route WHEN 'Brn' THEN 'Brown' WHEN 'P' THEN 'Purple' ELSE route END AS label
+      FROM headway_stats WHERE mode IS NOT NULL AND route IS NOT NULL) r"""
+
+LIST_DESTINATIONS_SQL = _HW + """
+SELECT mode, route, destination,
+       row_number() OVER (PARTITION BY mode, route ORDER BY destination)::BIGINT AS position
+FROM (SELECT DISTINCT mode, route, destination FROM headway_stats
+      WHERE mode IS NOT NULL AND route IS NOT NULL AND destination IS NOT NULL) d"""
+
+LIST_STOPS_SQL = _HW + """
+SELECT mode, route, destination, stop_name, stop_ids,
+       row_number() OVER (PARTITION BY mode, route, destination
+                          ORDER BY stop_name NULLS LAST)::BIGINT AS position
+FROM (SELECT mode, route, destination, stop_name,
+             list_sort(list_distinct(list(stop_id))) AS stop_ids
+      FROM headway_stats
+      WHERE mode IS NOT NULL AND route IS NOT NULL AND destination IS NOT NULL
+      GROUP BY ALL) s"""
