@@ -28,9 +28,12 @@ _BUCKET = "_seq_bucket"
 
 def _with_key_and_bucket(df: DataFrame, keys: Sequence[str], ts: str, bucket_seconds: int) -> DataFrame:
     # A struct key makes NULL key values group and join with each other.
+    # Numeric order columns are taken as seconds; timestamps by their wall-clock seconds.
+    is_numeric = dict(df.dtypes)[ts] in ("int", "bigint", "smallint", "tinyint")
+    seconds = F.col(ts).cast("long") if is_numeric else epoch_second(ts)
     return df.withColumns({
         _KEY: F.struct(*[F.col(k) for k in keys]),
-        _BUCKET: F.floor(epoch_second(ts) / F.lit(bucket_seconds)).cast("long"),
+        _BUCKET: F.floor(seconds / F.lit(bucket_seconds)).cast("long"),
     })
 
 

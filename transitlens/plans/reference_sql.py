@@ -419,3 +419,176 @@ FROM (SELECT mode, route, destination, stop_name,
       FROM headway_stats
       WHERE mode IS NOT NULL AND route IS NOT NULL AND destination IS NOT NULL
       GROUP BY ALL) s"""
+
+GTFS_SCHEDULED_ARRIVALS_SQL = """
+SELECT st.trip_id, st.stop_id, st.arrival_time AS scheduled_arrival_time,
+       st.departure_time AS scheduled_departure_time, st.stop_sequence, s.stop_name, s.stop_lat,
+       s.stop_lon, t.route_id, t.direction_id, t.service_id
+FROM gtfs_stop_times st
+JOIN gtfs_stops s ON st.stop_id = s.stop_id
+JOIN gtfs_trips t ON st.trip_id = t.trip_id"""
+
+_SERVICE_DAYS_CTE = """
+cal AS (
+    SELECT service_id, try_strptime(start_date, '%Y%m%d')::DATE AS s,
+           try_strptime(end_date, '%Y%m%d')::DATE AS e,
+           [sunday, monday, tuesday, wednesday, thursday, friday, saturday] AS flags
+    FROM gtfs_calendar
+    WHERE regexp_full_match(start_date, '[0-9]{8}') AND regexp_full_match(end_date, '[0-9]{8}')
+),
+weekly AS (
+    SELECT service_id, d::DATE AS service_date
+    FROM cal, generate_series(s, e, INTERVAL 1 DAY) g(d)
+    WHERE s IS NOT NULL AND e IS NOT NULL AND flags[dayofweek(d) + 1] = '1'
+),
+exc AS (
+    SELECT service_id, try_strptime(date, '%Y%m%d')::DATE AS service_date, exception_type
+    FROM gtfs_calendar_dates WHERE regexp_full_match(date, '[0-9]{8}')
+),
+service_days AS (
+    SELECT service_id, service_date FROM weekly w
+    WHERE NOT EXISTS (SELECT 1 FROM exc x WHERE x.exception_type = '2'
+                      AND x.service_id = w.service_id AND x.service_date = w.service_date)
+    UNION
+    SELECT service_id, service_date FROM exc WHERE exception_type = '1' AND service_date IS NOT NULL
+)"""
+
+GTFS_SERVICE_DAYS_SQL = "WITH " + _SERVICE_DAYS_CTE + "\nSELECT * FROM service_days"
+
+GTFS_TRIPS_PER_ROUTE_DAY_SQL = "WITH " + _SERVICE_DAYS_CTE + """
+SELECT t.route_id, r.route_type, d.service_date, count(*)::BIGINT AS trips
+FROM gtfs_trips t JOIN service_days d ON t.service_id = d.service_id
+JOIN gtfs_routes r ON r.route_id = t.route_id
+GROUP BY t.route_id, r.route_type, d.service_date"""
+
+SCHEDULED_HEADWAYS_SQL = """
+WITH st AS (SELECT DISTINCT * FROM gtfs_stop_times),
+parsed AS (
+    SELECT t.route_id, t.direction_id, st.stop_id, t.service_id,
+           regexp_extract(arrival_time, '^(\\d+):([0-5]\\d):([0-5]\\d)$', 1)::BIGINT * 3600
+         + regexp_extract(arrival_time, '^(\\d+):([0-5]\\d):([0-5]\\d)$', 2)::BIGINT * 60
+         + regexp_extract(arrival_time, '^(\\d+):([0-5]\\d):([0-5]\\d)$', 3)::BIGINT AS secs
+    FROM st JOIN gtfs_trips t ON st.trip_id = t.trip_id
+    WHERE regexp_full_match(arrival_time, '(\\d+):([0-5]\\d):([0-5]\\d)')
+),
+gaps AS (
+    SELECT *, secs - lag(secs) OVER (PARTITION BY route_id, direction_id, stop_id, service_id
+                                     ORDER BY secs) AS gap
+    FROM parsed
+)
+SELECT route_id, direction_id, stop_id, service_id, (secs // 3600)::BIGINT AS hour,
+       count(*)::BIGINT AS scheduled_arrivals, count(gap)::BIGINT AS gaps,
+       avg(gap / 60.0) AS mean_gap_minutes, max(gap / 60.0) AS max_gap_minutes
+FROM gaps GROUP BY ALL"""
+
+STOP_HEADWAY_MAP_SQL = _HW + """
+SELECT h.mode, h.stop_id, s.stop_name, TRY_CAST(s.stop_lat AS DOUBLE) AS stop_lat,
+       TRY_CAST(s.stop_lon AS DOUBLE) AS stop_lon, count(*)::BIGINT AS observation_count,
+       avg(h.headway_minutes) AS mean_headway_minutes, list_sort(list_distinct(list(h.route))) AS routes
+FROM headways h JOIN gtfs_stops s ON h.stop_id = s.stop_id
+GROUP BY h.mode, h.stop_id, s.stop_name, s.stop_lat, s.stop_lon"""
+
+UNKNOWN_STOPS_SQL = """
+WITH ids AS (
+    SELECT 'bus' AS mode, 'stop' AS id_kind, stop_id, collected_at FROM raw_bus_predictions
+    UNION ALL SELECT 'train', 'platform', stop_id, collected_at FROM raw_train_arrivals
+    UNION ALL SELECT 'train', 'station', station_id, collected_at FROM raw_train_arrivals
+)
+SELECT mode, id_kind, stop_id, count(*)::BIGINT AS row_count, min(collected_at) AS first_seen,
+       max(collected_at) AS last_seen
+FROM ids
+WHERE stop_id IS NOT NULL AND stop_id NOT IN (SELECT stop_id FROM gtfs_stops)
+GROUP BY ALL"""
+
+RAW_ROW_COUNTS_SQL = """
+SELECT 'raw_train_arrivals' AS table_name, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE collected_at < TIMESTAMP '2026-03-21 12:00:00')::BIGINT AS due_count
+FROM raw_train_arrivals
+UNION ALL
+SELECT 'raw_bus_predictions', count(*)::BIGINT,
+       count(*) FILTER (WHERE collected_at < TIMESTAMP '2026-03-21 12:00:00')::BIGINT
+FROM raw_bus_predictions"""
+
+
+def _coverage(table: str, mode: str) -> str:
+    return f"""
+SELECT '{mode}' AS mode, g.h AS hour_start, count(r.collected_at)::BIGINT AS row_count,
+       count(DISTINCT date_trunc('minute', r.collected_at))::BIGINT AS active_minutes
+FROM (SELECT unnest(generate_series(date_trunc('hour', min(collected_at)),
+                                    date_trunc('hour', max(collected_at)), INTERVAL 1 HOUR)) AS h
+      FROM {table}) g
+LEFT JOIN {table} r ON date_trunc('hour', r.collected_at) = g.h
+GROUP BY g.h"""
+
+
+POLL_COVERAGE_SQL = _coverage("raw_train_arrivals", "train") + "\nUNION ALL" + _coverage(
+    "raw_bus_predictions", "bus")
+
+
+def _duplicates(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, collected_at::DATE AS collected_date,
+       sum(n)::BIGINT AS total_rows, count(*)::BIGINT AS distinct_rows,
+       (sum(n) - count(*))::BIGINT AS extra_copies
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) x
+GROUP BY collected_at::DATE"""
+
+
+DUPLICATE_RAW_ROWS_SQL = _duplicates("raw_train_arrivals") + "\nUNION ALL" + _duplicates("raw_bus_predictions")
+
+
+def _backfill(table: str, mode: str) -> str:
+    return f"""
+SELECT '{mode}' AS mode, collected_at::DATE AS collected_date, count(*)::BIGINT AS total_rows,
+       count(*) FILTER (WHERE collected_at > prediction_made_at + INTERVAL 1 HOUR)::BIGINT AS backfilled_rows,
+       count(*) FILTER (WHERE prediction_made_at IS NULL)::BIGINT AS unknown_rows,
+       max(floor(date_diff('microsecond', prediction_made_at, collected_at) / 60000000.0))::BIGINT
+         AS max_delay_minutes
+FROM {table} GROUP BY collected_at::DATE"""
+
+
+BACKFILL_REPORT_SQL = _backfill("raw_train_arrivals", "train") + "\nUNION ALL" + _backfill(
+    "raw_bus_predictions", "bus")
+
+STOP_NAME_VARIANTS_SQL = """
+WITH names AS (
+    SELECT 'bus' AS mode, stop_name AS name, stop_id AS id FROM raw_bus_predictions
+    UNION ALL SELECT 'train', station_name, station_id FROM raw_train_arrivals
+),
+norm AS (
+    SELECT mode, name, id,
+           lower(regexp_replace(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS nn
+    FROM names WHERE name IS NOT NULL
+)
+SELECT mode, nn AS normalized_name, list_sort(list_distinct(list(name))) AS spellings,
+       list_sort(list_distinct(list(id))) AS stop_ids, count(*)::BIGINT AS row_count
+FROM norm GROUP BY mode, nn
+HAVING count(DISTINCT name) > 1 OR count(DISTINCT id) > 1"""
+
+QUALITY_CHECKS_SQL = "WITH " + OBSERVATION_CTES + f""",
+rates AS (
+    SELECT count(*) AS observation_count,
+           {_pct("count(*) FILTER (WHERE NOT is_delayed)", "count(*)")} AS pct_on_time
+    FROM observations GROUP BY mode, route, hour_of_day, day_of_week, day_name
+),
+f AS (
+    SELECT 'stage_train' AS model, 'run_number' AS column_name, 'not_null' AS check_name,
+           (SELECT count(*) FROM stage_train WHERE run_number IS NULL) AS failures
+    UNION ALL SELECT 'stage_train', 'route', 'not_null', (SELECT count(*) FROM stage_train WHERE route IS NULL)
+    UNION ALL SELECT 'stage_train', 'minutes_away', 'not_null',
+                     (SELECT count(*) FROM stage_train WHERE minutes_away IS NULL)
+    UNION ALL SELECT 'stage_train', 'route', 'accepted_values',
+                     (SELECT count(*) FROM stage_train
+                      WHERE route NOT IN ('Red', 'Blue', 'Brn', 'G', 'Org', 'P', 'Pink', 'Y'))
+    UNION ALL SELECT 'stage_bus', 'route', 'not_null', (SELECT count(*) FROM stage_bus WHERE route IS NULL)
+    UNION ALL SELECT 'stage_bus', 'stop_id', 'not_null', (SELECT count(*) FROM stage_bus WHERE stop_id IS NULL)
+    UNION ALL SELECT 'on_time_by_route_hour', 'pct_on_time', 'not_null',
+                     (SELECT count(*) FROM rates WHERE pct_on_time IS NULL)
+    UNION ALL SELECT 'on_time_by_route_hour', 'observation_count', 'not_null',
+                     (SELECT count(*) FROM rates WHERE observation_count IS NULL)
+)
+SELECT model, column_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed FROM f"""
+
+_FEED_ROWS = """
+SELECT 'train' AS feed, collected_at, payload FROM train_feed_payloads
+UNION ALL SELECT 'bus', collected_at, payload FROM bus_feed_payloads"""
