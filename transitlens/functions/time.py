@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 # Full English weekday names, Sunday first, indexed by day_of_week (0-6).
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
-_EPOCH_DATE = F.lit("1970-01-01").cast("date")
+
+
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +27,7 @@ def _col(c: Column | str) -> Column:
 def epoch_minute(ts: Column | str) -> Column:
     """Whole minutes from 1970-01-01 00:00 to ``ts`` truncated to the minute."""
     ts = _col(ts)
-    return (F.datediff(F.to_date(ts), _EPOCH_DATE).cast("long") * 1440
+    return (F.datediff(F.to_date(ts), _epoch_date()).cast("long") * 1440
             + F.hour(ts).cast("long") * 60 + F.minute(ts).cast("long"))
 
 

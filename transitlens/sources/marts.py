@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "mart string, version string, path string, committed_at timestamp_ntz"
+MANIFEST_SCHEMA = "mart string, version string, path string, kind string, committed_at timestamp_ntz"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -56,21 +56,30 @@ class VersionedMarts:
     def _manifest(self) -> DataFrame | None:
         return try_read_parquet(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
-    def current_path(self, name: str) -> str | None:
+    def current_entry(self, name: str):
+        """The manifest row of the current version of ``name`` (None if never committed)."""
         m = self._manifest()
         if m is None:
             return None
-        row = (m.filter(F.col("mart") == name)
-                .orderBy(F.col("version").desc()).select("path").limit(1).collect())
-        return row[0]["path"] if row else None
+        row = m.filter(F.col("mart") == name).orderBy(F.col("version").desc()).limit(1).collect()
+        return row[0] if row else None
+
+    def current_path(self, name: str) -> str | None:
+        entry = self.current_entry(name)
+        return None if entry is None else entry["path"]
 
     def current(self, name: str) -> DataFrame | None:
         """The current version of a mart, or None if it was never committed."""
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and switch readers to it."""
+    def commit(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+               kind: str = "full") -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and switch readers to it.
+
+        ``kind`` records how the version was made (for example 'full' or
+        'incremental'); it travels with the version in the manifest.
+        """
         version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/version={version}"
         writer = df.write.mode("errorifexists")
@@ -78,7 +87,7 @@ class VersionedMarts:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         entry = self.spark.createDataFrame(
-            [(name, version, path)], "mart string, version string, path string"
+            [(name, version, path, kind)], "mart string, version string, path string, kind string"
         ).withColumn("committed_at", F.localtimestamp())
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return self.spark.read.parquet(path).select(*df.columns)
