@@ -29,6 +29,9 @@ HEADWAY_COLUMNS = [
 STATS_KEYS = ["mode", "route", "stop_id", "stop_name", "destination", "hour_of_day",
               "day_of_week", "day_name", "collected_date"]
 
+STATS_COLUMNS = [*STATS_KEYS, "observation_count", "avg_headway_minutes", "p90_headway_minutes",
+                 "max_headway_minutes"]
+
 
 def _tie_order():
     return [F.col("collected_at").asc_nulls_last(), F.col("run_number").asc_nulls_last(),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlens.session import fresh_folder
 from transitlens.sources import feeds
 from transitlens.sources.marts import replace_table
-from transitlens.sources.raw_log import append_raw, read_raw_log
+from transitlens.sources.raw_log import RawLog
 from transitlens.sources.tables import (
     RAW_BUS_COLUMNS, RAW_BUS_SCHEMA, RAW_TRAIN_COLUMNS, RAW_TRAIN_SCHEMA, read_table)
 
@@ -22,16 +22,18 @@ def ingest_train_feed(spark: SparkSession, data_dir: str,
     Without ``raw_log`` a new log folder is started for this run. Returns the
     log's rows as read back.
     """
-    path = raw_log or fresh_folder(spark, data_dir, "raw_train_arrivals")
-    append_raw(feeds.parse_train_feed(read_table(spark, data_dir, "train_feed_payloads"), routes), path)
-    return read_raw_log(spark, path, RAW_TRAIN_COLUMNS, RAW_TRAIN_SCHEMA)
+    log = RawLog(spark, raw_log or fresh_folder(spark, data_dir, "raw_train_arrivals"),
+                 RAW_TRAIN_COLUMNS, RAW_TRAIN_SCHEMA)
+    log.append(feeds.parse_train_feed(read_table(spark, data_dir, "train_feed_payloads"), routes))
+    return log.read()
 
 
 def ingest_bus_feed(spark: SparkSession, data_dir: str, raw_log: str | None = None) -> DataFrame:
     """Parse landed bus responses and append them to a raw bus log (see ``ingest_train_feed``)."""
-    path = raw_log or fresh_folder(spark, data_dir, "raw_bus_predictions")
-    append_raw(feeds.parse_bus_feed(read_table(spark, data_dir, "bus_feed_payloads")), path)
-    return read_raw_log(spark, path, RAW_BUS_COLUMNS, RAW_BUS_SCHEMA)
+    log = RawLog(spark, raw_log or fresh_folder(spark, data_dir, "raw_bus_predictions"),
+                 RAW_BUS_COLUMNS, RAW_BUS_SCHEMA)
+    log.append(feeds.parse_bus_feed(read_table(spark, data_dir, "bus_feed_payloads")))
+    return log.read()
 
 
 def rejected_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -721,3 +721,9 @@ WHERE NOT EXISTS (
       AND n.collected_date IS NOT DISTINCT FROM s.collected_date)
 UNION ALL
 SELECT * FROM fresh""")
+
+EXPORT_MARTS_SQL = "WITH " + _scoped(HISTORY_CTES, "h_", None) + ",\n" + _scoped(OBSERVATION_CTES, "o_", None) + """
+SELECT 'on_time_by_route_hour' AS mart_name, count(*)::BIGINT AS row_count
+FROM (SELECT DISTINCT mode, route, hour_of_day, day_of_week, day_name FROM o_observations) r
+UNION ALL SELECT 'arrival_history', count(*)::BIGINT FROM h_arrival_history
+UNION ALL SELECT 'headway_stats', count(*)::BIGINT FROM h_headway_stats"""
