@@ -727,3 +727,7 @@ SELECT 'on_time_by_route_hour' AS mart_name, count(*)::BIGINT AS row_count
 FROM (SELECT DISTINCT mode, route, hour_of_day, day_of_week, day_name FROM o_observations) r
 UNION ALL SELECT 'arrival_history', count(*)::BIGINT FROM h_arrival_history
 UNION ALL SELECT 'headway_stats', count(*)::BIGINT FROM h_headway_stats"""
+
+# A stream's final result equals the batch build over all its rows.
+ON_TIME_STREAM_SQL = ON_TIME_BY_ROUTE_HOUR_SQL
+ARRIVAL_HISTORY_STREAM_SQL = ARRIVAL_HISTORY_SQL
