@@ -22,6 +22,21 @@ from transitlens.functions.time import epoch_second
 
 DEFAULT_BUCKET_SECONDS = 3600
 
+
+def _materialized(df: DataFrame, materialize: bool) -> DataFrame:
+    """The input, written once as Parquet under the session's shared checkpoint folder.
+
+    Both operators read their input twice (per-bucket summary and detail).
+    Column pruning makes the two reads different plans, so Spark cannot
+    reuse one for the other; writing an expensive input once and reading it
+    back computes it once and cuts its lineage, so a lost executor
+    recomputes from the written table rather than from the raw scans.
+    """
+    if not materialize:
+        return df
+    from transitlens.session import scratch_table
+    return scratch_table(df)
+
 _KEY = "_seq_key"
 _BUCKET = "_seq_bucket"
 
@@ -38,14 +53,16 @@ def _with_key_and_bucket(df: DataFrame, keys: Sequence[str], ts: str, bucket_sec
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], ts: str, tie_order: Sequence[Column] = (),
-                  out: str = "prev_ts", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  out: str = "prev_ts", bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  materialize: bool = False) -> DataFrame:
     """Add ``out``: the ``ts`` of the preceding row within ``keys``.
 
     Rows are ordered by ``ts`` and then ``tie_order``; NULL key values group
     together. The first row of each key gets NULL. ``ts`` must not be NULL.
     Equivalent to ``F.lag(ts).over(Window.partitionBy(keys).orderBy(ts, *tie_order))``.
+    ``materialize`` checkpoints the input first (see :func:`_materialized`).
     """
-    d = _with_key_and_bucket(df, keys, ts, bucket_seconds)
+    d = _with_key_and_bucket(_materialized(df, materialize), keys, ts, bucket_seconds)
     within = Window.partitionBy(_KEY, _BUCKET).orderBy(F.col(ts).asc(), *tie_order)
     d = d.withColumn("_prev_in_bucket", F.lag(ts).over(within))
     edges = d.groupBy(_KEY, _BUCKET).agg(F.max(ts).alias("_bucket_last"))
@@ -59,7 +76,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, tie_order: Sequen
 
 def number_sessions(points: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                    start_col: str = "session_start", number_col: str = "session_number") -> DataFrame:
+                    start_col: str = "session_start", number_col: str = "session_number",
+                    materialize: bool = False) -> DataFrame:
     """Split each key's timestamps into sessions at gaps longer than ``gap_seconds``.
 
     ``points`` must hold each (keys, ts) at most once, with ``ts`` not NULL.
@@ -70,7 +88,7 @@ def number_sessions(points: DataFrame, keys: Sequence[str], ts: str, gap_seconds
     per key in time order).
     """
     gap = F.make_dt_interval(secs=F.lit(gap_seconds).cast("decimal(18,6)"))
-    d = _with_key_and_bucket(points, keys, ts, bucket_seconds)
+    d = _with_key_and_bucket(_materialized(points, materialize), keys, ts, bucket_seconds)
     within = Window.partitionBy(_KEY, _BUCKET).orderBy(ts)
     d = d.withColumn("_prev_in_bucket", F.lag(ts).over(within))
     inner_start = F.col("_prev_in_bucket").isNotNull() & (F.col(ts) > F.col("_prev_in_bucket") + gap)

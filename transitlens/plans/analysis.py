@@ -9,7 +9,15 @@ from transitlens.operators import headways as hw_ops
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators import visits
 from transitlens.operators.staging import combine_modes
-from transitlens.plans.marts import headways_frame, history_frame, observations_frame, staged
+from transitlens.plans.marts import observations_frame, staged, stored_mart
+
+
+def headways_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_mart(spark, data_dir, "headways")
+
+
+def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_mart(spark, data_dir, "arrival_history")
 
 
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.operators import explore
-from transitlens.plans.marts import headway_stats_frame, on_time_frame
+from transitlens.plans.marts import stored_mart
+
+
+def headway_stats_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_mart(spark, data_dir, "headway_stats")
+
+
+def on_time_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_mart(spark, data_dir, "on_time_by_route_hour")
 
 DEFAULT_AS_OF = "2026-03-28"
 

@@ -3,13 +3,21 @@
 The rebuilt marts (``arrival_history``, ``headways``, ``headway_stats``) are
 written under the warehouse, replacing the previous build, and returned as read
 back. ``on_time_by_route_hour`` is stored as a new version switched in only
-after a successful write. The other jobs return lazy DataFrames.
+after a successful write. Each mart is built from the stored mart before it
+(visits, then headways, then statistics), so every build reads Parquet and
+its lineage is one step long.
+
+Queries over a mart (dashboard, analyses) read the copy this session stored
+for the same data folder, and build and store it first when there is none:
+the marts are the pre-aggregated layer the dashboard is meant to read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import threading
+
 from transitlens.operators import headways as hw_ops
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators import staging, visits
@@ -22,6 +30,29 @@ def mart_root(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_root(spark, data_dir)}/marts"
 
 
+# (application id, data folder, mart) -> folder of the copy stored by this application.
+_STORED: dict[tuple[str, str, str], str] = {}
+_LOCK = threading.Lock()
+
+
+def _stored_key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), name
+
+
+def _remember(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
+    with _LOCK:
+        _STORED[_stored_key(spark, data_dir, name)] = path
+
+
+def stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The mart as stored by this session for ``data_dir``, built and stored first if needed."""
+    with _LOCK:
+        path = _STORED.get(_stored_key(spark, data_dir, name))
+    if path is not None:
+        return spark.read.parquet(path).select(*_COLUMNS[name])
+    return _BUILDERS[name](spark, data_dir)
+
+
 def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Staged train and bus predictions of a data folder."""
     return (staging.stage_train(read_raw_train(spark, data_dir)),
@@ -67,22 +98,31 @@ def on_time_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the visit table and store it, replacing the previous build."""
-    return replace_table(history_frame(spark, data_dir), f"{mart_root(spark, data_dir)}/arrival_history")
+    path = f"{mart_root(spark, data_dir)}/arrival_history"
+    out = replace_table(history_frame(spark, data_dir), path)
+    _remember(spark, data_dir, "arrival_history", path)
+    return out
 
 
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hw_ops.arrival_gaps(history_frame(spark, data_dir))
+    return hw_ops.arrival_gaps(stored_mart(spark, data_dir, "arrival_history"))
 
 
 def headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the headway table and store it, replacing the previous build."""
-    return replace_table(headways_frame(spark, data_dir), f"{mart_root(spark, data_dir)}/headways")
+    """Build the headway table from the stored visits and store it, replacing the previous build."""
+    path = f"{mart_root(spark, data_dir)}/headways"
+    out = replace_table(hw_ops.headways(stored_mart(spark, data_dir, "arrival_history")), path)
+    _remember(spark, data_dir, "headways", path)
+    return out
 
 
 def headway_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build headway statistics and store them partitioned by collection date."""
-    return replace_table(headway_stats_frame(spark, data_dir),
-                         f"{mart_root(spark, data_dir)}/headway_stats", partition_by=["collected_date"])
+    """Build headway statistics from the stored headways; store them partitioned by collection date."""
+    path = f"{mart_root(spark, data_dir)}/headway_stats"
+    out = replace_table(hw_ops.headway_stats(stored_mart(spark, data_dir, "headways")), path,
+                        partition_by=["collected_date"])
+    _remember(spark, data_dir, "headway_stats", path)
+    return out
 
 
 def train_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +136,21 @@ def bus_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_time_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of on-time rates, stored as a new version switched in on success."""
     store = VersionedMarts(spark, mart_root(spark, data_dir))
-    return store.commit(on_time_frame(spark, data_dir), "on_time_by_route_hour")
+    out = store.commit(on_time_frame(spark, data_dir), "on_time_by_route_hour")
+    _remember(spark, data_dir, "on_time_by_route_hour", store.current_path("on_time_by_route_hour"))
+    return out
+
+
+_BUILDERS = {
+    "arrival_history": arrival_history,
+    "headways": headways,
+    "headway_stats": headway_stats,
+    "on_time_by_route_hour": on_time_by_route_hour,
+}
+
+_COLUMNS = {
+    "arrival_history": visits.HISTORY_COLUMNS,
+    "headways": hw_ops.HEADWAY_COLUMNS,
+    "headway_stats": hw_ops.STATS_COLUMNS,
+    "on_time_by_route_hour": ot_ops.RATE_COLUMNS,
+}

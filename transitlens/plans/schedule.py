@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlens.operators import schedule
 from transitlens.operators.monitoring import unknown_stop_ids
-from transitlens.plans.marts import headways_frame
+from transitlens.plans.marts import stored_mart
 from transitlens.session import dataset_root
 from transitlens.sources.gtfs import load_gtfs
 from transitlens.sources.tables import read_raw_bus, read_raw_train, read_table
@@ -46,14 +46,14 @@ def scheduled_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headway_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.headway_vs_schedule(headways_frame(spark, data_dir),
+    return schedule.headway_vs_schedule(stored_mart(spark, data_dir, "headways"),
                                         read_table(spark, data_dir, "gtfs_stop_times"),
                                         read_table(spark, data_dir, "gtfs_trips"),
                                         service_days_frame(spark, data_dir))
 
 
 def stop_headway_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.stop_headway_map(headways_frame(spark, data_dir),
+    return schedule.stop_headway_map(stored_mart(spark, data_dir, "headways"),
                                      read_table(spark, data_dir, "gtfs_stops"))
 
 

@@ -48,3 +48,11 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
 def fresh_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A new, unused folder for one run of a job (never reused)."""
     return f"{dataset_root(spark, data_dir)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_table(df) -> "DataFrame":
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/transitlens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
