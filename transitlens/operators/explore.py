@@ -127,6 +127,24 @@ def headway_summary(heatmap: DataFrame) -> DataFrame:
         "max_headway_minutes")
 
 
+def selection_summary(cells: DataFrame) -> DataFrame:
+    """One summary line over whatever heatmap cells were selected (one service, say).
+
+    An empty selection gives count 0 and NULL measures.
+    """
+    n = F.col("observation_count")
+    agg = cells.agg(
+        F.sum(n).alias("_n"),
+        F.sum(tenths("avg_headway_minutes") * n).alias("_s_avg"),
+        F.sum(tenths("p90_headway_minutes") * n).alias("_s_p90"),
+        F.max("max_headway_minutes").alias("max_headway_minutes"))
+    return agg.select(
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("observation_count"),
+        (round_ratio_half_even("_s_avg", "_n") / F.lit(10.0)).alias("avg_headway_minutes"),
+        (round_ratio_half_even("_s_p90", "_n") / F.lit(10.0)).alias("p90_headway_minutes"),
+        "max_headway_minutes")
+
+
 def _matrix(cells: DataFrame, keys: list[str], metric: str) -> DataFrame:
     hours = [F.max(F.when(F.col("hour_of_day") == h, F.col(metric).cast("double"))).alias(f"hour_{h}")
              for h in range(24)]
