@@ -74,6 +74,11 @@ def export_marts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return _counts(spark, write_marts(on_time_frame(spark, data_dir), history_frame(spark, data_dir), root))
 
 
+def _is_stored_table(spark: SparkSession, table: str) -> bool:
+    """A catalog table by that name, not a temporary view (such as one this module registered)."""
+    return spark.catalog.tableExists(table) and not spark.catalog.getTable(table).isTemporary
+
+
 def open_mart(spark: SparkSession, name: str, root: str | None = None, table: str | None = None) -> DataFrame:
     """A published mart registered as a temporary view under its name.
 
@@ -85,7 +90,7 @@ def open_mart(spark: SparkSession, name: str, root: str | None = None, table: st
     if name not in MART_SCHEMAS:
         raise ValueError(f"unknown mart {name!r}; expected one of {sorted(MART_SCHEMAS)}")
     table = table or name
-    if spark.catalog.tableExists(table):
+    if _is_stored_table(spark, table):
         df = spark.table(table)
     else:
         df = try_read_parquet(spark, f"{root.rstrip('/')}/{name}") if root else None
