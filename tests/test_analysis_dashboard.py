@@ -13,6 +13,7 @@ CASES = [
     (analysis, "on_time_daily_trend"), (analysis, "delay_rate_by_stop"),
     (analysis, "prediction_lead_times"), (analysis, "prediction_stability"),
     (analysis, "daily_visit_counts"), (analysis, "vehicle_daily_activity"),
+    (analysis, "prediction_error_by_lead"), (analysis, "stop_on_time_by_hour"),
     (dashboard, "headway_heatmap"), (dashboard, "heatmap_weekdays_recent"),
     (dashboard, "heatmap_weekends"), (dashboard, "headway_trend"), (dashboard, "headway_summary"),
     (dashboard, "heatmap_matrix"), (dashboard, "on_time_matrix"), (dashboard, "list_modes"),

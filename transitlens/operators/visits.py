@@ -102,3 +102,22 @@ def prediction_stability(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
                  F.count_if(F.col("rows") >= 2).alias("multi_poll_visits"),
                  F.avg(F.col("drift").cast("double")).alias("mean_abs_drift_seconds"),
                  F.count_if(F.col("drift") > 120).alias("moved_over_2min")))
+
+
+def prediction_errors(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
+    """Every staged row with its visit's final predicted arrival and its error in seconds.
+
+    The final prediction is the one the visit table keeps. ``error_seconds``
+    is the absolute difference between the row's and the final predicted
+    arrival (whole seconds).
+    """
+    combined = combine_modes(stg_train, stg_bus)
+    points = visit_points(combined)
+    point = F.struct(*VISIT_KEYS, "predicted_arrival")
+    visit = F.struct(*VISIT_KEYS, "visit_start")
+    finals = (points.groupBy(*VISIT_KEYS, "visit_start").agg(F.max("latest").alias("latest"))
+                    .select(visit.alias("_v"), F.col("latest.predicted_arrival").alias("final_arrival")))
+    rows = combined.withColumn("_p", point).join(
+        points.select(point.alias("_p"), visit.alias("_v")), "_p", "inner")
+    return (rows.join(finals, "_v", "inner").drop("_p", "_v")
+                .withColumn("error_seconds", F.abs(epoch_second("predicted_arrival") - epoch_second("final_arrival"))))

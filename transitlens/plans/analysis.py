@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitlens.operators import headways as hw_ops
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators import visits
+from transitlens.functions.numeric import percent_tenths
 from transitlens.operators.staging import combine_modes
 from transitlens.plans.marts import observations_frame, staged, stored_mart
 
@@ -109,3 +110,29 @@ def vehicle_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.sort_array(F.collect_set("route")).alias("routes"),
                   F.min("predicted_arrival").alias("first_arrival"),
                   F.max("predicted_arrival").alias("last_arrival")))
+
+
+def prediction_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far predictions are from the visit's final prediction, per five-minute lead bucket.
+
+    Per mode, route and lead bucket of the staged row: rows, mean and exact
+    p90 of the absolute error in seconds. Shows how far ahead the feeds can
+    be trusted.
+    """
+    errors = visits.prediction_errors(*staged(spark, data_dir))
+    return (errors.withColumn("bucket_start", (F.floor(F.col("minutes_away") / 5) * 5).cast("long"))
+                  .groupBy("mode", "route", "bucket_start")
+                  .agg(F.count(F.lit(1)).alias("row_count"),
+                       F.avg(F.col("error_seconds").cast("double")).alias("mean_abs_error_seconds"),
+                       F.percentile("error_seconds", 0.9).alias("p90_abs_error_seconds")))
+
+
+def stop_on_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate per mode, route, stop, hour and weekday (full-build rules for NULL flags)."""
+    obs = observations_frame(spark, data_dir)
+    return (obs.groupBy("mode", "route", "stop_id", "hour_of_day", "day_of_week", "day_name")
+               .agg(F.count(F.lit(1)).alias("observation_count"),
+                    F.count_if(F.col("is_delayed") == F.lit(False)).alias("on_time_count"),
+                    F.count_if(F.col("is_delayed")).alias("delayed_count"))
+               .withColumns({"pct_on_time": percent_tenths("on_time_count", "observation_count"),
+                             "pct_delayed": percent_tenths("delayed_count", "observation_count")}))

@@ -731,3 +731,36 @@ UNION ALL SELECT 'headway_stats', count(*)::BIGINT FROM h_headway_stats"""
 # A stream's final result equals the batch build over all its rows.
 ON_TIME_STREAM_SQL = ON_TIME_BY_ROUTE_HOUR_SQL
 ARRIVAL_HISTORY_STREAM_SQL = ARRIVAL_HISTORY_SQL
+
+PREDICTION_ERROR_BY_LEAD_SQL = "WITH " + HISTORY_CTES + """,
+finals AS (
+    SELECT mode, vehicle, stop_id, visit_number, predicted_arrival AS final_arrival FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY mode, vehicle, stop_id, visit_number
+            ORDER BY collected_at DESC NULLS LAST, predicted_arrival DESC NULLS LAST,
+                     prediction_made_at DESC NULLS LAST, mode DESC NULLS LAST,
+                     run_number DESC NULLS LAST, vehicle_id DESC NULLS LAST, route DESC NULLS LAST,
+                     stop_name DESC NULLS LAST, stop_id DESC NULLS LAST,
+                     destination DESC NULLS LAST, is_delayed DESC NULLS LAST,
+                     hour_of_day DESC NULLS LAST, day_of_week DESC NULLS LAST,
+                     day_name DESC NULLS LAST, minutes_away DESC NULLS LAST) AS rn
+        FROM numbered) x WHERE rn = 1
+),
+errors AS (
+    SELECT n.mode, n.route, (floor(n.minutes_away / 5) * 5)::BIGINT AS bucket_start,
+           abs(epoch(n.predicted_arrival) - epoch(f.final_arrival)) AS e
+    FROM numbered n JOIN finals f
+      ON n.mode = f.mode AND n.vehicle IS NOT DISTINCT FROM f.vehicle
+     AND n.stop_id IS NOT DISTINCT FROM f.stop_id AND n.visit_number = f.visit_number
+)
+SELECT mode, route, bucket_start, count(*)::BIGINT AS row_count, avg(e) AS mean_abs_error_seconds,
+       quantile_cont(e, 0.9) AS p90_abs_error_seconds
+FROM errors GROUP BY ALL"""
+
+STOP_ON_TIME_BY_HOUR_SQL = "WITH " + OBSERVATION_CTES + f"""
+SELECT mode, route, stop_id, hour_of_day, day_of_week, day_name, count(*)::BIGINT AS observation_count,
+       count(*) FILTER (WHERE NOT is_delayed)::BIGINT AS on_time_count,
+       count(*) FILTER (WHERE is_delayed)::BIGINT AS delayed_count,
+       {_pct("count(*) FILTER (WHERE NOT is_delayed)", "count(*)")} AS pct_on_time,
+       {_pct("count(*) FILTER (WHERE is_delayed)", "count(*)")} AS pct_delayed
+FROM observations GROUP BY mode, route, stop_id, hour_of_day, day_of_week, day_name"""
