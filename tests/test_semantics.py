@@ -240,3 +240,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         staging.stage_train(t.repartition(7)), staging.stage_bus(b.repartition(5)))))
     cols = one.columns
     assert rows_of(one.toPandas(), cols) == rows_of(many.toPandas(), cols)
+
+
+def test_generic_checks_and_route_filter(spark):
+    from transitlens.operators.quality import check_accepted_values, check_not_null
+    from transitlens.sources.feeds import filter_routes
+    df = spark.createDataFrame([("Red",), ("",), (None,), ("ORG",)], "route string")
+    nn = check_not_null(df, "stage_train", ["route"]).first()
+    assert (nn["check_name"], nn["failures"]) == ("not_null", 1)
+    av = check_accepted_values(df, "stage_train", "route", ["Red", "Blue"]).first()
+    assert av["failures"] == 2
+    assert filter_routes(df, []).count() == 4
+    assert [r[0] for r in filter_routes(df, ["Red", ""]).collect()] == ["Red", ""]
+
+
+def test_display_order_puts_nulls_last(spark):
+    df = spark.createDataFrame([(None,), ("bus",), ("train",)], "mode string")
+    assert [r[0] for r in explore.order_for_display(df, "list_modes").collect()] == ["bus", "train", None]

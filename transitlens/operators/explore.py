@@ -202,3 +202,23 @@ def list_stops(stats: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_set("stop_id")).alias("stop_ids")))
     w = Window.partitionBy("mode", "route", "destination").orderBy(F.col("stop_name").asc_nulls_last())
     return s.withColumn("position", F.row_number().over(w).cast("long"))
+
+
+# Presentation order of each result, applied when a caller shows it (stored
+# tables are written unsorted). NULLs sort last, as in the dashboard.
+DISPLAY_ORDER = {
+    "arrival_history": [("collected_at", False)],
+    "on_time_by_route_hour": [("mode", True), ("route", True), ("day_of_week", True), ("hour_of_day", True)],
+    "headway_heatmap": [("day_of_week", True), ("hour_of_day", True)],
+    "headway_trend": [("collected_date", True)],
+    "list_modes": [("mode", True)],
+    "list_destinations": [("destination", True)],
+    "list_stops": [("stop_name", True)],
+}
+
+
+def order_for_display(df: DataFrame, result: str) -> DataFrame:
+    """Sort a result the way the dashboard shows it (NULLs last)."""
+    cols = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+            for c, asc in DISPLAY_ORDER[result]]
+    return df.orderBy(*cols)

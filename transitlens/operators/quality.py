@@ -23,22 +23,43 @@ CHECKS = [
 ]
 
 
-def _failures(df: DataFrame, model: str, accepted: dict[str, list[str]]) -> DataFrame:
-    checks = [c for c in CHECKS if c[0] == model]
-    aggs = []
-    for _, column, check in checks:
-        col = F.col(column)
-        if check == "not_null":
-            aggs.append(F.count_if(col.isNull()))
-        else:
-            aggs.append(F.count_if(col.isNotNull() & ~col.isin(accepted[column])))
-    counts = df.agg(*[a.alias(f"_c{i}") for i, a in enumerate(aggs)])
+def not_null_violations(column: str):
+    """Aggregate: rows whose ``column`` is NULL."""
+    return F.count_if(F.col(column).isNull())
+
+
+def accepted_values_violations(column: str, values: list[str]):
+    """Aggregate: rows whose non-NULL ``column`` is not one of ``values`` (exact text)."""
+    col = F.col(column)
+    return F.count_if(col.isNotNull() & ~col.isin(values))
+
+
+def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
+    """One row per column: NULL count, in one scan of ``df``."""
+    return _report(df, model, [(c, "not_null", not_null_violations(c)) for c in columns])
+
+
+def check_accepted_values(df: DataFrame, model: str, column: str, values: list[str]) -> DataFrame:
+    """One row: rows of ``df`` whose ``column`` holds a value outside ``values``."""
+    return _report(df, model, [(column, "accepted_values", accepted_values_violations(column, values))])
+
+
+def _report(df: DataFrame, model: str, checks: list[tuple[str, str, F.Column]]) -> DataFrame:
+    counts = df.agg(*[agg.alias(f"_c{i}") for i, (_, _, agg) in enumerate(checks)])
     rows = [F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
                      F.lit(check).alias("check_name"), F.col(f"_c{i}").alias("failures"))
-            for i, (_, column, check) in enumerate(checks)]
+            for i, (column, check, _) in enumerate(checks)]
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def _failures(df: DataFrame, model: str, accepted: dict[str, list[str]]) -> DataFrame:
+    checks = [c for c in CHECKS if c[0] == model]
+    aggs = [(column, check, not_null_violations(column) if check == "not_null"
+             else accepted_values_violations(column, accepted[column]))
+            for _, column, check in checks]
+    return _report(df, model, aggs)
+
+
 def quality_checks(stg_train: DataFrame, stg_bus: DataFrame, on_time: DataFrame,
                    train_routes: list[str] | None = None) -> DataFrame:
     """One row per check: failures (violating rows, repeats counted) and whether it passed."""
