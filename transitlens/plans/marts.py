@@ -86,13 +86,24 @@ def headway_stats_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return hw_ops.headway_stats(headways_frame(spark, data_dir))
 
 
+OBSERVATION_COLUMNS = ["mode", "vehicle", "stop_id", "service_date", *ot_ops.OBS_VALUE_COLUMNS, "collected_at"]
+
+
+def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated on-time observations of both modes, stored as the layer the on-time queries read."""
+    path = f"{mart_root(spark, data_dir)}/observations"
+    out = replace_table(ot_ops.observations(*staged(spark, data_dir)), path)
+    _remember(spark, data_dir, "observations", path)
+    return out
+
+
 def observations_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated on-time observations of both modes."""
-    return ot_ops.observations(*staged(spark, data_dir))
+    """Deduplicated on-time observations of both modes (the session's stored copy)."""
+    return stored_mart(spark, data_dir, "observations")
 
 
 def on_time_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full build of the on-time mart as a lazy plan (not stored)."""
+    """Full build of the on-time rates from the stored observations (not itself stored)."""
     return ot_ops.on_time_rates(observations_frame(spark, data_dir))
 
 
@@ -142,6 +153,7 @@ def on_time_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BUILDERS = {
+    "observations": observations,
     "arrival_history": arrival_history,
     "headways": headways,
     "headway_stats": headway_stats,
@@ -149,6 +161,7 @@ _BUILDERS = {
 }
 
 _COLUMNS = {
+    "observations": OBSERVATION_COLUMNS,
     "arrival_history": visits.HISTORY_COLUMNS,
     "headways": hw_ops.HEADWAY_COLUMNS,
     "headway_stats": hw_ops.STATS_COLUMNS,
