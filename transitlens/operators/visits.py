@@ -61,37 +61,51 @@ def visit_points(combined: DataFrame) -> DataFrame:
                            start_col="visit_start", number_col="visit_number")
 
 
+def numbers_from_points(combined: DataFrame, points: DataFrame) -> DataFrame:
+    """Every row of ``combined`` with its visit number, from numbered points."""
+    numbered = points.select(F.struct(*VISIT_KEYS, "predicted_arrival").alias("_point"), "visit_number")
+    rows = combined.select("mode", "vehicle", "stop_id", "predicted_arrival", "collected_at",
+                           F.struct(*VISIT_KEYS, "predicted_arrival").alias("_point"))
+    return rows.join(numbered, "_point", "inner").drop("_point")
+
+
 def visit_numbers(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
     """Every staged row with the number of its visit (1, 2, ... per vehicle and stop)."""
     combined = combine_modes(stg_train, stg_bus)
-    points = visit_points(combined).select(
-        F.struct(*VISIT_KEYS, "predicted_arrival").alias("_point"), "visit_number")
-    rows = combined.select("mode", "vehicle", "stop_id", "predicted_arrival", "collected_at",
-                           F.struct(*VISIT_KEYS, "predicted_arrival").alias("_point"))
-    return rows.join(points, "_point", "inner").drop("_point")
+    return numbers_from_points(combined, visit_points(combined))
 
 
-def _visits(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
-    points = visit_points(combine_modes(stg_train, stg_bus))
+def visits_from_points(points: DataFrame) -> DataFrame:
+    """One row per visit with its latest and earliest rows and its row count."""
     return points.groupBy(*VISIT_KEYS, "visit_start").agg(
         F.max("latest").alias("latest"), F.min("earliest").alias("earliest"),
         F.sum("rows").alias("rows"))
 
 
+def history_from_points(points: DataFrame) -> DataFrame:
+    """The visit table from numbered points: each visit's most recently collected row."""
+    return (points.groupBy(*VISIT_KEYS, "visit_start").agg(F.max("latest").alias("latest"))
+                  .select(*[F.col("latest")[c].alias(c) for c in HISTORY_COLUMNS]))
+
+
 def arrival_history(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
     """One row per vehicle visit to a stop, both modes: its most recently collected prediction."""
-    visits = _visits(stg_train, stg_bus)
-    return visits.select(*[F.col("latest")[c].alias(c) for c in HISTORY_COLUMNS])
+    return history_from_points(visit_points(combine_modes(stg_train, stg_bus)))
 
 
 def prediction_stability(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
+    """How far predicted arrivals move between a visit's first and final prediction (see below)."""
+    return stability_from_points(visit_points(combine_modes(stg_train, stg_bus)))
+
+
+def stability_from_points(points: DataFrame) -> DataFrame:
     """How far predicted arrivals move between a visit's first and final prediction.
 
     Per mode, route and hour of the final row: visits, visits seen in at least
     two staged rows, mean absolute drift in seconds and visits whose
     prediction moved by more than two minutes.
     """
-    visits = _visits(stg_train, stg_bus)
+    visits = visits_from_points(points)
     drift = F.abs(epoch_second(F.col("latest.predicted_arrival"))
                   - epoch_second(F.col("earliest.arrival")))
     return (visits
@@ -112,7 +126,11 @@ def prediction_errors(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
     arrival (whole seconds).
     """
     combined = combine_modes(stg_train, stg_bus)
-    points = visit_points(combined)
+    return errors_from_points(combined, visit_points(combined))
+
+
+def errors_from_points(combined: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows of ``combined`` with their visit's final predicted arrival and the error in seconds."""
     point = F.struct(*VISIT_KEYS, "predicted_arrival")
     visit = F.struct(*VISIT_KEYS, "visit_start")
     finals = (points.groupBy(*VISIT_KEYS, "visit_start").agg(F.max("latest").alias("latest"))

@@ -67,13 +67,27 @@ def stage_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_bus(read_raw_bus(spark, data_dir))
 
 
+def combined_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows of both modes in one shape, with ``vehicle``."""
+    return staging.combine_modes(*staged(spark, data_dir))
+
+
+def visit_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered visit points (one per vehicle, stop and predicted arrival), stored for the session."""
+    path = f"{mart_root(spark, data_dir)}/visit_points"
+    out = replace_table(visits.visit_points(combined_frame(spark, data_dir)), path)
+    _remember(spark, data_dir, "visit_points", path)
+    return out
+
+
 def visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.visit_numbers(*staged(spark, data_dir))
+    return visits.numbers_from_points(combined_frame(spark, data_dir),
+                                      stored_mart(spark, data_dir, "visit_points"))
 
 
 def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit table as a lazy plan (not stored)."""
-    return visits.arrival_history(*staged(spark, data_dir))
+    """The visit table from the stored visit points (not itself stored)."""
+    return visits.history_from_points(stored_mart(spark, data_dir, "visit_points"))
 
 
 def headways_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +167,7 @@ def on_time_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BUILDERS = {
+    "visit_points": visit_points,
     "observations": observations,
     "arrival_history": arrival_history,
     "headways": headways,
@@ -161,6 +176,8 @@ _BUILDERS = {
 }
 
 _COLUMNS = {
+    "visit_points": [*visits.VISIT_KEYS, "predicted_arrival", "rows", "latest", "earliest", "visit_start",
+                     "visit_number"],
     "observations": OBSERVATION_COLUMNS,
     "arrival_history": visits.HISTORY_COLUMNS,
     "headways": hw_ops.HEADWAY_COLUMNS,
