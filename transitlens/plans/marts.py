@@ -1,9 +1,10 @@
 """Jobs that build the core marts from the raw prediction logs.
 
-The rebuilt marts (``arrival_history``, ``headways``, ``headway_stats``) are
-written under the warehouse, replacing the previous build, and returned as read
-back. ``on_time_by_route_hour`` is stored as a new version switched in only
-after a successful write. Each mart is built from the stored mart before it
+Every build of a mart (``arrival_history``, ``headways``, ``headway_stats``,
+``on_time_by_route_hour``) is written under the warehouse as a new version and
+switched in after the write succeeds, replacing the previous build for its
+readers without ever rewriting a folder someone may be reading; the job
+returns the rows as read back. Each mart is built from the stored mart before it
 (visits, then headways, then statistics), so every build reads Parquet and
 its lineage is one step long.
 
@@ -22,7 +23,7 @@ from transitlens.operators import headways as hw_ops
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators import staging, visits
 from transitlens.session import dataset_root
-from transitlens.sources.marts import VersionedMarts, replace_table
+from transitlens.sources.marts import VersionedMarts
 from transitlens.sources.tables import read_raw_bus, read_raw_train
 
 
@@ -33,6 +34,7 @@ def mart_root(spark: SparkSession, data_dir: str) -> str:
 # (application id, data folder, mart) -> folder of the copy stored by this application.
 _STORED: dict[tuple[str, str, str], str] = {}
 _LOCK = threading.Lock()
+_BUILD_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
 
 
 def _stored_key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
@@ -44,13 +46,31 @@ def _remember(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
         _STORED[_stored_key(spark, data_dir, name)] = path
 
 
+def _store(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
+           partition_by: list[str] | None = None) -> DataFrame:
+    """Commit ``df`` as the next version of ``name`` and remember it for this session."""
+    store = VersionedMarts(spark, mart_root(spark, data_dir))
+    out = store.commit(df, name, partition_by)
+    _remember(spark, data_dir, name, store.last_committed)
+    return out
+
+
 def stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The mart as stored by this session for ``data_dir``, built and stored first if needed."""
+    """The mart as stored by this session for ``data_dir``, built and stored first if needed.
+
+    Concurrent callers wait for one build instead of building the same mart twice.
+    """
+    key = _stored_key(spark, data_dir, name)
     with _LOCK:
-        path = _STORED.get(_stored_key(spark, data_dir, name))
-    if path is not None:
-        return spark.read.parquet(path).select(*_COLUMNS[name])
-    return _BUILDERS[name](spark, data_dir)
+        build_lock = _BUILD_LOCKS.setdefault(key, threading.Lock())
+    with build_lock:
+        with _LOCK:
+            path = _STORED.get(key)
+        if path is None:
+            _BUILDERS[name](spark, data_dir)
+            with _LOCK:
+                path = _STORED[key]
+    return spark.read.parquet(path).select(*_COLUMNS[name])
 
 
 def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,10 +94,7 @@ def combined_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered visit points (one per vehicle, stop and predicted arrival), stored for the session."""
-    path = f"{mart_root(spark, data_dir)}/visit_points"
-    out = replace_table(visits.visit_points(combined_frame(spark, data_dir)), path)
-    _remember(spark, data_dir, "visit_points", path)
-    return out
+    return _store(spark, data_dir, "visit_points", visits.visit_points(combined_frame(spark, data_dir)))
 
 
 def visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +122,7 @@ OBSERVATION_COLUMNS = ["mode", "vehicle", "stop_id", "service_date", *ot_ops.OBS
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated on-time observations of both modes, stored as the layer the on-time queries read."""
-    path = f"{mart_root(spark, data_dir)}/observations"
-    out = replace_table(ot_ops.observations(*staged(spark, data_dir)), path)
-    _remember(spark, data_dir, "observations", path)
-    return out
+    return _store(spark, data_dir, "observations", ot_ops.observations(*staged(spark, data_dir)))
 
 
 def observations_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +137,7 @@ def on_time_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the visit table and store it, replacing the previous build."""
-    path = f"{mart_root(spark, data_dir)}/arrival_history"
-    out = replace_table(history_frame(spark, data_dir), path)
-    _remember(spark, data_dir, "arrival_history", path)
-    return out
+    return _store(spark, data_dir, "arrival_history", history_frame(spark, data_dir))
 
 
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,19 +146,13 @@ def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the headway table from the stored visits and store it, replacing the previous build."""
-    path = f"{mart_root(spark, data_dir)}/headways"
-    out = replace_table(hw_ops.headways(stored_mart(spark, data_dir, "arrival_history")), path)
-    _remember(spark, data_dir, "headways", path)
-    return out
+    return _store(spark, data_dir, "headways", hw_ops.headways(stored_mart(spark, data_dir, "arrival_history")))
 
 
 def headway_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build headway statistics from the stored headways; store them partitioned by collection date."""
-    path = f"{mart_root(spark, data_dir)}/headway_stats"
-    out = replace_table(hw_ops.headway_stats(stored_mart(spark, data_dir, "headways")), path,
-                        partition_by=["collected_date"])
-    _remember(spark, data_dir, "headway_stats", path)
-    return out
+    return _store(spark, data_dir, "headway_stats",
+                  hw_ops.headway_stats(stored_mart(spark, data_dir, "headways")), ["collected_date"])
 
 
 def train_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +165,7 @@ def bus_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_time_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of on-time rates, stored as a new version switched in on success."""
-    store = VersionedMarts(spark, mart_root(spark, data_dir))
-    out = store.commit(on_time_frame(spark, data_dir), "on_time_by_route_hour")
-    _remember(spark, data_dir, "on_time_by_route_hour", store.current_path("on_time_by_route_hour"))
-    return out
+    return _store(spark, data_dir, "on_time_by_route_hour", on_time_frame(spark, data_dir))
 
 
 _BUILDERS = {

@@ -52,6 +52,7 @@ class VersionedMarts:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
+        self.last_committed: str | None = None
 
     def _manifest(self) -> DataFrame | None:
         return try_read_parquet(self.spark, self.manifest_path, MANIFEST_SCHEMA)
@@ -90,4 +91,5 @@ class VersionedMarts:
             [(name, version, path, kind)], "mart string, version string, path string, kind string"
         ).withColumn("committed_at", F.localtimestamp())
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self.last_committed = path
         return self.spark.read.parquet(path).select(*df.columns)
