@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.time import epoch_second
+from transitlens.session import scratch_table
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -32,10 +33,7 @@ def _materialized(df: DataFrame, materialize: bool) -> DataFrame:
     back computes it once and cuts its lineage, so a lost executor
     recomputes from the written table rather than from the raw scans.
     """
-    if not materialize:
-        return df
-    from transitlens.session import scratch_table
-    return scratch_table(df)
+    return scratch_table(df) if materialize else df
 
 _KEY = "_seq_key"
 _BUCKET = "_seq_bucket"

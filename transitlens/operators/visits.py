@@ -26,7 +26,7 @@ VISIT_KEYS = ["mode", "vehicle", "stop_id"]
 HISTORY_COLUMNS = CONFORMED_COLUMNS
 
 
-def _latest_row():
+def latest_row_order():
     """Ordering struct whose maximum is the most recently collected row.
 
     Ties go to the later predicted arrival, then the later prediction time,
@@ -37,7 +37,7 @@ def _latest_row():
     return F.struct(*[F.col(c) for c in ["collected_at", "predicted_arrival", "prediction_made_at", *rest]])
 
 
-def _earliest_row():
+def earliest_row_order():
     """Ordering struct whose minimum is the earliest collected row of a visit."""
     return F.struct(F.coalesce("collected_at", F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")),
                     F.coalesce("predicted_arrival", F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")),
@@ -54,8 +54,8 @@ def visit_points(combined: DataFrame) -> DataFrame:
     """
     points = combined.groupBy(*VISIT_KEYS, "predicted_arrival").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max(_latest_row()).alias("latest"),
-        F.min(_earliest_row()).alias("earliest"))
+        F.max(latest_row_order()).alias("latest"),
+        F.min(earliest_row_order()).alias("earliest"))
     return number_sessions(points, VISIT_KEYS, "predicted_arrival", VISIT_GAP_SECONDS,
                            bucket_seconds=DEFAULT_BUCKET_SECONDS,
                            start_col="visit_start", number_col="visit_number")

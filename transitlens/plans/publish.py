@@ -19,28 +19,12 @@ from transitlens.operators.quality import quality_checks as run_checks
 from transitlens.plans.marts import history_frame, on_time_frame, staged
 from transitlens.session import dataset_root
 from transitlens.sources.marts import replace_table, try_read_parquet
+from transitlens.sources.tables import MART_SCHEMAS
 
 log = logging.getLogger(__name__)
 
 PUBLISHED_MARTS = ["on_time_by_route_hour", "arrival_history", "headway_stats"]
 
-MART_SCHEMAS = {
-    "on_time_by_route_hour": (
-        "mode string, route string, hour_of_day bigint, day_of_week bigint, day_name string, "
-        "observation_count bigint, on_time_count bigint, pct_on_time double, pct_delayed double, "
-        "max_collected_at timestamp_ntz"),
-    "arrival_history": (
-        "mode string, run_number string, vehicle_id string, route string, stop_name string, "
-        "stop_id string, destination string, predicted_arrival timestamp_ntz, "
-        "prediction_made_at timestamp_ntz, collected_at timestamp_ntz, is_delayed boolean, "
-        "hour_of_day bigint, day_of_week bigint, day_name string, minutes_away bigint"),
-    "headway_stats": (
-        "mode string, route string, stop_id string, stop_name string, destination string, "
-        "hour_of_day bigint, day_of_week bigint, day_name string, collected_date date, "
-        "observation_count bigint, avg_headway_minutes double, p90_headway_minutes double, "
-        "max_headway_minutes bigint"),
-}
-
 MART_COLUMNS = {
     "on_time_by_route_hour": ot_ops.RATE_COLUMNS,
     "arrival_history": visits.HISTORY_COLUMNS,

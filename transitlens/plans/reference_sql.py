@@ -7,6 +7,8 @@ operators, and serve as an independent check of the Spark jobs. Sums are cast
 to BIGINT and ties are broken exactly as the jobs document.
 """
 
+import re
+
 STAGED_CTES = """
 stage_train AS (
     SELECT * FROM (
@@ -599,7 +601,6 @@ _CTE_NAMES = ["stage_train", "stage_bus", "combined", "flagged", "numbered", "ar
 
 def _scoped(ctes: str, prefix: str, until: str | None) -> str:
     """A CTE chain with its names prefixed and, optionally, raw rows cut at ``until``."""
-    import re
     out = ctes
     for name in _CTE_NAMES:
         out = re.sub(rf"\b{name}\b", f"{prefix}{name}", out)

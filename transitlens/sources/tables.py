@@ -32,6 +32,24 @@ RAW_BUS_SCHEMA = (
 
 PAYLOAD_SCHEMA = "payload string, collected_at timestamp_ntz"
 
+# Schemas of the published marts, for empty results and readers.
+MART_SCHEMAS = {
+    "on_time_by_route_hour": (
+        "mode string, route string, hour_of_day bigint, day_of_week bigint, day_name string, "
+        "observation_count bigint, on_time_count bigint, pct_on_time double, pct_delayed double, "
+        "max_collected_at timestamp_ntz"),
+    "arrival_history": (
+        "mode string, run_number string, vehicle_id string, route string, stop_name string, "
+        "stop_id string, destination string, predicted_arrival timestamp_ntz, "
+        "prediction_made_at timestamp_ntz, collected_at timestamp_ntz, is_delayed boolean, "
+        "hour_of_day bigint, day_of_week bigint, day_name string, minutes_away bigint"),
+    "headway_stats": (
+        "mode string, route string, stop_id string, stop_name string, destination string, "
+        "hour_of_day bigint, day_of_week bigint, day_name string, collected_date date, "
+        "observation_count bigint, avg_headway_minutes double, p90_headway_minutes double, "
+        "max_headway_minutes bigint"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

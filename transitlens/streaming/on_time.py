@@ -29,6 +29,7 @@ from transitlens.functions.numeric import percent_tenths
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators.staging import stage_bus, stage_train
 from transitlens.sources.marts import VersionedMarts, try_read_parquet
+from transitlens.sources.tables import MART_SCHEMAS
 
 OBS_KEY = ["mode", "vehicle", "stop_id", "service_date", "bus_arrival"]
 ORDER = ["collected_at", "predicted_arrival", "prediction_made_at", *ot_ops.OBS_VALUE_COLUMNS]
@@ -100,10 +101,7 @@ class OnTimeState:
         """Current rates: all partial counts summed per group."""
         parts = try_read_parquet(self.spark, self.partials)
         if parts is None:
-            return self.spark.createDataFrame([], ", ".join(
-                ["mode string", "route string", "hour_of_day bigint", "day_of_week bigint", "day_name string",
-                 "observation_count bigint", "on_time_count bigint", "pct_on_time double",
-                 "pct_delayed double", "max_collected_at timestamp_ntz"]))
+            return self.spark.createDataFrame([], MART_SCHEMAS["on_time_by_route_hour"])
         agg = parts.groupBy(*ot_ops.RATE_KEYS).agg(
             F.sum("observation_count").cast("long").alias("observation_count"),
             F.sum("on_time_count").cast("long").alias("on_time_count"),
