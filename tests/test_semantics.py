@@ -257,3 +257,33 @@ def test_generic_checks_and_route_filter(spark):
 def test_display_order_puts_nulls_last(spark):
     df = spark.createDataFrame([(None,), ("bus",), ("train",)], "mode string")
     assert [r[0] for r in explore.order_for_display(df, "list_modes").collect()] == ["bus", "train", None]
+
+
+def test_headway_vs_schedule_compares_matching_slots(spark):
+    from transitlens.operators import schedule
+    # Made-up timetable: route 8 at stop 5, every 10 minutes from 08:00, weekdays in March 2026,
+    # plus one trip at 25:05 (01:05 the next calendar day).
+    times = [f"08:{m:02d}:00" for m in range(0, 60, 10)] + ["25:05:00", "25:15:00"]
+    stop_times = spark.createDataFrame([(f"t{i}", t, t, "5", "1", None) for i, t in enumerate(times)],
+                                       "trip_id string, arrival_time string, departure_time string, "
+                                       "stop_id string, stop_sequence string, stop_headsign string")
+    trips = spark.createDataFrame([("8", "WK", f"t{i}", "0", None, None) for i in range(len(times))],
+                                  "route_id string, service_id string, trip_id string, direction_id string, "
+                                  "block_id string, shape_id string")
+    calendar = spark.createDataFrame([("WK", "1", "1", "1", "1", "1", "0", "0", "20260301", "20260331")],
+                                     "service_id string, monday string, tuesday string, wednesday string, "
+                                     "thursday string, friday string, saturday string, sunday string, "
+                                     "start_date string, end_date string")
+    dates = spark.createDataFrame([], "service_id string, date string, exception_type string")
+    days = schedule.service_days(calendar, dates)
+    hw = spark.createDataFrame(
+        [("bus", "8", "5", at(8, m), 12) for m in (12, 24, 36, 48)]
+        + [("bus", "8", "5", at(1, 15) + dt.timedelta(days=1), 10)],
+        "mode string, route string, stop_id string, predicted_arrival timestamp_ntz, headway_minutes bigint")
+    got = {r["hour_of_day"]: r for r in schedule.headway_vs_schedule(hw, stop_times, trips, days).collect()}
+    assert set(got) == {8, 1}
+    assert got[8]["observed_mean_minutes"] == 12.0 and got[8]["planned_mean_minutes"] == 10.0
+    assert abs(got[8]["observed_to_planned"] - 1.2) < 1e-9 and got[8]["service_days"] == 1
+    # A gap belongs to its later arrival: 25:05 follows 08:50 (975 minutes), 25:15 follows 25:05.
+    assert got[1]["planned_headways"] == 2 and got[1]["planned_mean_minutes"] == (975 + 10) / 2
+    assert got[1]["observed_headways"] == 1
