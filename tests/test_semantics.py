@@ -287,3 +287,11 @@ def test_headway_vs_schedule_compares_matching_slots(spark):
     # A gap belongs to its later arrival: 25:05 follows 08:50 (975 minutes), 25:15 follows 25:05.
     assert got[1]["planned_headways"] == 2 and got[1]["planned_mean_minutes"] == (975 + 10) / 2
     assert got[1]["observed_headways"] == 1
+
+
+def test_numbering_windows_are_partitioned(spark, sf0001):
+    from transitlens.plans import analysis, dashboard
+    for df in [dashboard.list_routes(spark, sf0001), dashboard.list_destinations(spark, sf0001),
+               dashboard.list_stops(spark, sf0001), analysis.worst_waits_top10(spark, sf0001)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "SinglePartition" not in plan

@@ -169,11 +169,14 @@ def on_time_matrix(rates: DataFrame) -> DataFrame:
 def list_modes(stats: DataFrame) -> DataFrame:
     """Distinct modes with title-case labels, numbered in code-point order.
 
-    The set of modes is tiny, so the numbering window runs on the distinct values only.
+    The number of modes is tiny, so the sorted list of all modes is a scalar
+    subquery and each mode's position is its place in that list; no window
+    over the whole table is needed.
     """
     modes = stats.filter(F.col("mode").isNotNull()).select("mode").distinct()
+    ordered = modes.select(F.array_sort(F.collect_list("mode"))).scalar()
     return modes.select("mode", mode_label("mode").alias("label"),
-                        F.row_number().over(Window.orderBy("mode")).cast("long").alias("position"))
+                        F.array_position(ordered, F.col("mode")).cast("long").alias("position"))
 
 
 def list_routes(stats: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
