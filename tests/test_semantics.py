@@ -192,7 +192,7 @@ def test_gtfs_csv_load_keeps_text(spark, tmp_path):
 
 
 def test_archive_and_trim_laws(spark, tmp_path):
-    from transitlens.sources.archive import archive_raw, read_archive
+    from transitlens.sources.archive import archive_raw, read_archive, trim_raw
     from transitlens.sources.raw_log import RawLog
     from transitlens.sources.tables import RAW_BUS_COLUMNS
     rows = bus_rows(spark, [
@@ -204,7 +204,7 @@ def test_archive_and_trim_laws(spark, tmp_path):
     archive = str(tmp_path / "archive")
     for cutoff in ["2026-03-02 12:00:00", "2026-03-02 12:00:00", "2026-03-02 16:00:00", "2026-03-02 16:00:00"]:
         archive_raw(log, archive, cutoff)
-        log.trim(cutoff)
+        trim_raw(log, archive, cutoff)
     kept = log.read()
     arch = read_archive(spark, archive, RAW_BUS_COLUMNS, RAW_BUS_SCHEMA)
     assert arch.unionByName(kept).exceptAll(rows).count() == 0
@@ -213,8 +213,15 @@ def test_archive_and_trim_laws(spark, tmp_path):
     log2 = RawLog(spark, str(tmp_path / "raw2"), RAW_BUS_COLUMNS, RAW_BUS_SCHEMA)
     log2.append(rows)
     archive_raw(log2, str(tmp_path / "archive2"), "2026-03-02 12:00:00")
-    log2.trim("2026-03-02 12:00:00")
+    trim_raw(log2, str(tmp_path / "archive2"), "2026-03-02 12:00:00")
     assert sorted(r["collected_at"].hour for r in log2.read().collect()) == [12, 12, 15, 18]
+    # Old rows that arrive after the trim stay visible until they are archived, exact repeats included.
+    log2.append(rows.filter("vehicle_id = 'dup'"))
+    assert sorted(r["collected_at"].hour for r in log2.read().collect()) == [9, 9, 12, 12, 15, 18]
+    archive_raw(log2, str(tmp_path / "archive2"), "2026-03-02 12:00:00")
+    trim_raw(log2, str(tmp_path / "archive2"), "2026-03-02 12:00:00")
+    assert log2.read().count() == 4
+    assert read_archive(spark, str(tmp_path / "archive2"), RAW_BUS_COLUMNS, RAW_BUS_SCHEMA).count() == 6
 
 
 def test_plans_have_no_python_udfs_and_prune_columns(spark, sf0001):
@@ -283,10 +290,14 @@ def test_headway_vs_schedule_compares_matching_slots(spark):
     got = {r["hour_of_day"]: r for r in schedule.headway_vs_schedule(hw, stop_times, trips, days).collect()}
     assert set(got) == {8, 1}
     assert got[8]["observed_mean_minutes"] == 12.0 and got[8]["planned_mean_minutes"] == 10.0
-    assert abs(got[8]["observed_to_planned"] - 1.2) < 1e-9 and got[8]["service_days"] == 1
-    # A gap belongs to its later arrival: 25:05 follows 08:50 (975 minutes), 25:15 follows 25:05.
-    assert got[1]["planned_headways"] == 2 and got[1]["planned_mean_minutes"] == (975 + 10) / 2
-    assert got[1]["observed_headways"] == 1
+    assert abs(got[8]["observed_to_planned"] - 1.2) < 1e-9 and got[8]["service_days"] == 2
+    # A gap belongs to its later arrival. 25:05 follows 08:50 by more than two hours, which is no headway;
+    # 25:15 of two service days falls on dates with observations, one of them observed.
+    assert got[1]["planned_mean_minutes"] == 10 and got[1]["observed_headways"] == 1
+    # With the observations of hour 8 gone, the planned hour stays.
+    rest = schedule.headway_vs_schedule(hw.filter("headway_minutes = 10"), stop_times, trips, days).collect()
+    empty = next(r for r in rest if r["hour_of_day"] == 8)
+    assert (empty["observed_headways"], empty["observed_mean_minutes"], empty["planned_headways"]) == (0, None, 5)
 
 
 def test_numbering_windows_are_partitioned(spark, sf0001):

@@ -30,9 +30,10 @@ def mode_label(mode: Column | str) -> Column:
 def numeric_label_key(label: Column | str) -> Column:
     """Sort key that puts all-digit labels first, by numeric value.
 
-    Returns the value as a decimal(38,0) for labels made only of ASCII digits
-    and NULL otherwise; sort it ascending with NULLs last, then by the label.
+    The key is the number of digits without leading zeros, then those digits,
+    so labels of any length keep their order. It is NULL for other labels; sort
+    it ascending with NULLs last, then by the label.
     """
     label = F.col(label) if isinstance(label, str) else label
-    digits = label.rlike("^[0-9]+$")
-    return F.when(digits & (F.length(label) <= 38), label.try_cast("decimal(38,0)"))
+    value = F.regexp_replace(label, "^0+", "")
+    return F.when(label.rlike(r"^[0-9]+\z"), F.struct(F.length(value).alias("digits"), value.alias("value")))

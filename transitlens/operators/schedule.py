@@ -41,7 +41,7 @@ def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     span, so the work grows with services times days, not with trips.
     """
     cal = calendar.select("service_id", _date("start_date").alias("_s"), _date("end_date").alias("_e"),
-                          *WEEKDAY_COLUMNS).filter(F.col("_s").isNotNull() & F.col("_e").isNotNull())
+                          *WEEKDAY_COLUMNS).filter(F.col("_s") <= F.col("_e"))
     days = cal.select("service_id", F.explode(F.sequence("_s", "_e")).alias("service_date"), *WEEKDAY_COLUMNS)
     flags = F.array(*[F.col(c) for c in WEEKDAY_COLUMNS])
     weekly = (days.filter(F.element_at(flags, F.dayofweek("service_date")) == F.lit("1"))
@@ -105,31 +105,43 @@ def scheduled_headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 def headway_vs_schedule(hw: DataFrame, stop_times: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
     """Observed against planned headways per mode, route, stop and hour of day.
 
-    Planned gaps are placed on calendar dates through the service days in
-    effect (a time past 24:00:00 falls on the next date). Observed headways
-    are placed by their predicted arrival's date and hour. Only (route, stop,
-    date, hour) slots with both observed and planned gaps are compared, then
-    summed over dates: counts, means and the ratio of observed to planned mean.
+    Scheduled arrivals are placed on the dates their service runs (a time past
+    24:00:00 falls on the next date), and gaps are taken over all services of a
+    route, direction and stop together. Both sides count gaps of 1 to 120
+    minutes, by the later arrival's date and hour. Dates without any observed
+    headway are left out; on the others, hours that were planned but in which
+    nothing was observed count with no observed headways. The mode of a route
+    that was never observed is NULL.
     """
-    plan = (planned_gaps(stop_times, trips).filter(F.col("gap_seconds").isNotNull())
-            .groupBy("route_id", "stop_id", "service_id", "arrival_seconds")
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum("gap_seconds").alias("_gap_sum")))
-    plan = (plan.join(days, "service_id", "inner")
-                .select(F.col("route_id").alias("route"), "stop_id",
-                        F.date_add("service_date", (F.col("arrival_seconds") / 86400).cast("int")).alias("day"),
-                        (F.floor(F.col("arrival_seconds") / 3600) % 24).cast("long").alias("hour_of_day"),
-                        "_n", "_gap_sum")
-                .groupBy("route", "stop_id", "day", "hour_of_day")
-                .agg(F.sum("_n").alias("planned_gaps"), F.sum("_gap_sum").alias("_planned_sum")))
+    st = stop_times.distinct().select("trip_id", "stop_id", arrival_seconds().alias("_seconds"))
+    runs = (st.filter(F.col("_seconds").isNotNull())
+              .join(trips.select("trip_id", "route_id", "direction_id", "service_id"), "trip_id")
+              .join(days, "service_id")
+              .withColumn("arrival_seconds", F.datediff("service_date", F.lit("1970-01-01").cast("date")).cast("long")
+                          * 86400 + F.col("_seconds")))
+    runs = with_previous(runs, ["route_id", "direction_id", "stop_id"], "arrival_seconds",
+                         [F.col("trip_id").asc_nulls_last()], out="prev_seconds")
+    gap = F.col("arrival_seconds") - F.col("prev_seconds")
+    plan = (runs.filter(gap.between(60, 7200))
+                .groupBy(F.col("route_id").alias("route"), "stop_id",
+                         F.date_add(F.lit("1970-01-01").cast("date"),
+                                    F.floor(F.col("arrival_seconds") / 86400).cast("int")).alias("day"),
+                         (F.floor(F.col("arrival_seconds") / 3600) % 24).cast("long").alias("hour_of_day"))
+                .agg(F.count(F.lit(1)).alias("planned_gaps"), F.sum(gap).alias("_planned_sum")))
     obs = (hw.select("mode", "route", "stop_id", F.to_date("predicted_arrival").alias("day"),
                      F.hour("predicted_arrival").cast("long").alias("hour_of_day"), "headway_minutes")
              .groupBy("mode", "route", "stop_id", "day", "hour_of_day")
              .agg(F.count(F.lit(1)).alias("observed_gaps"), F.sum("headway_minutes").alias("_observed_sum")))
-    both = obs.join(plan, ["route", "stop_id", "day", "hour_of_day"], "inner")
+    modes = obs.select("route", F.col("mode").alias("_mode")).distinct()
+    plan = plan.join(obs.select("day").distinct(), "day", "left_semi").join(modes, "route", "left")
+    both = (plan.alias("p").join(obs.alias("o"), (F.col("p._mode") == F.col("o.mode")) & F.expr(
+                "p.route = o.route AND p.stop_id = o.stop_id AND p.day = o.day AND p.hour_of_day = o.hour_of_day"), "left")
+                .select(F.col("p._mode").alias("mode"), "p.route", "p.stop_id", "p.day", "p.hour_of_day", "planned_gaps",
+                        "_planned_sum", F.coalesce("observed_gaps", F.lit(0)).alias("observed_gaps"), "_observed_sum"))
     out = (both.groupBy("mode", "route", "stop_id", "hour_of_day")
                .agg(F.countDistinct("day").alias("service_days"),
                     F.sum("observed_gaps").alias("observed_headways"),
-                    (F.sum("_observed_sum") / F.sum("observed_gaps")).alias("observed_mean_minutes"),
+                    F.try_divide(F.sum("_observed_sum"), F.sum("observed_gaps")).alias("observed_mean_minutes"),
                     F.sum("planned_gaps").alias("planned_headways"),
                     (F.sum("_planned_sum") / F.sum("planned_gaps") / 60.0).alias("planned_mean_minutes")))
     return out.withColumn("observed_to_planned",

@@ -9,8 +9,9 @@ returns the rows as read back. Each mart is built from the stored mart before it
 its lineage is one step long.
 
 Queries over a mart (dashboard, analyses) read the copy this session stored
-for the same data folder, and build and store it first when there is none:
-the marts are the pre-aggregated layer the dashboard is meant to read.
+for the same data folder, and build and store it first when there is none.
+A stored copy counts only while the raw logs have the files it was built from
+(by name, size and time); new, changed or removed files lead to a new build.
 """
 
 from __future__ import annotations
@@ -24,34 +25,34 @@ from transitlens.operators import on_time as ot_ops
 from transitlens.operators import staging, visits
 from transitlens.session import dataset_root
 from transitlens.sources.marts import VersionedMarts
-from transitlens.sources.tables import read_raw_bus, read_raw_train
+from transitlens.sources.tables import input_state, read_raw_bus, read_raw_train, table_path
 
 
 def mart_root(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_root(spark, data_dir)}/marts"
 
 
-# (application id, data folder, mart) -> folder of the copy stored by this application.
-_STORED: dict[tuple[str, str, str], str] = {}
-_LOCK = threading.Lock()
-_BUILD_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
-
+RAW_TABLES = ("raw_train_arrivals", "raw_bus_predictions")
 
-def _stored_key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/"), name
+# (application id, data folder, mart, state of the raw logs) -> folder of the copy stored by this application.
+_STORED: dict[tuple[str, str, str, str], str] = {}
+_LOCK = threading.Lock()
+_BUILD_LOCKS: dict[tuple[str, str, str, str], threading.Lock] = {}
 
 
-def _remember(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
-    with _LOCK:
-        _STORED[_stored_key(spark, data_dir, name)] = path
+def _stored_key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str, str]:
+    inputs = ",".join(input_state(spark, table_path(data_dir, table)) for table in RAW_TABLES)
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), name, inputs
 
 
 def _store(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
            partition_by: list[str] | None = None) -> DataFrame:
-    """Commit ``df`` as the next version of ``name`` and remember it for this session."""
+    """Commit ``df`` as the next version of ``name`` and remember it for the input as it was before."""
+    key = _stored_key(spark, data_dir, name)
     store = VersionedMarts(spark, mart_root(spark, data_dir))
     out = store.commit(df, name, partition_by)
-    _remember(spark, data_dir, name, store.last_committed)
+    with _LOCK:
+        _STORED[key] = store.last_committed
     return out
 
 
@@ -67,9 +68,7 @@ def stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         with _LOCK:
             path = _STORED.get(key)
         if path is None:
-            _BUILDERS[name](spark, data_dir)
-            with _LOCK:
-                path = _STORED[key]
+            return _BUILDERS[name](spark, data_dir).select(*_COLUMNS[name])
     return spark.read.parquet(path).select(*_COLUMNS[name])
 
 

@@ -38,11 +38,13 @@ def published_root(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_root(spark, data_dir)}/published"
 
 
-def write_marts(on_time: DataFrame, history: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Write the three marts under ``root``; statistics are built from the stored visits."""
+def write_marts(on_time: DataFrame, history: DataFrame, root: str,
+                stats: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the three marts under ``root``; without ``stats``, statistics are built from the stored visits."""
     out = {"on_time_by_route_hour": replace_table(on_time, f"{root}/on_time_by_route_hour"),
            "arrival_history": replace_table(history, f"{root}/arrival_history")}
-    stats = hw_ops.headway_stats(hw_ops.headways(out["arrival_history"]))
+    if stats is None:
+        stats = hw_ops.headway_stats(hw_ops.headways(out["arrival_history"]))
     out["headway_stats"] = replace_table(stats, f"{root}/headway_stats", PARTITIONS["headway_stats"])
     return out
 
@@ -66,19 +68,19 @@ def _is_stored_table(spark: SparkSession, table: str) -> bool:
 def open_mart(spark: SparkSession, name: str, root: str | None = None, table: str | None = None) -> DataFrame:
     """A published mart registered as a temporary view under its name.
 
-    Looks for a catalog table first (``table``, default the mart name), then
-    the folder ``<root>/<name>``, which may be local or remote. A mart that
+    Looks for the folder ``<root>/<name>`` first, which may be local or remote,
+    then for a catalog table (``table``, default the mart name). A mart that
     was never published is reported in the log and comes back empty, with
     its columns, instead of failing.
     """
     if name not in MART_SCHEMAS:
         raise ValueError(f"unknown mart {name!r}; expected one of {sorted(MART_SCHEMAS)}")
     table = table or name
-    if _is_stored_table(spark, table):
-        df = spark.table(table)
-    else:
-        df = try_read_parquet(spark, f"{root.rstrip('/')}/{name}") if root else None
-        if df is None:
+    df = try_read_parquet(spark, f"{root.rstrip('/')}/{name}") if root else None
+    if df is None:
+        if _is_stored_table(spark, table):
+            df = spark.table(table)
+        else:
             log.warning("mart %s is missing: no table %s and no folder under %s", name, table, root)
             df = spark.createDataFrame([], MART_SCHEMAS[name])
     df = df.select(*MART_COLUMNS[name])

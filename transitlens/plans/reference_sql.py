@@ -52,17 +52,15 @@ combined AS (
            day_name, minutes_away, vehicle_id
     FROM stage_bus
 ),
-flagged AS (
-    SELECT *, CASE WHEN predicted_arrival - lag(predicted_arrival) OVER (
-                    PARTITION BY mode, vehicle, stop_id ORDER BY predicted_arrival) <= INTERVAL 1 HOUR
-                   THEN 0 ELSE 1 END AS new_visit
-    FROM combined
-),
 numbered AS (
-    SELECT *, sum(new_visit) OVER (
-                PARTITION BY mode, vehicle, stop_id ORDER BY predicted_arrival
-                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS visit_number
-    FROM flagged
+    -- A visit opens with an arrival that has no other one in the hour before it; visits count the openings so far.
+    SELECT *, count(DISTINCT opening) OVER (
+                PARTITION BY mode, vehicle, stop_id ORDER BY predicted_arrival)::BIGINT AS visit_number
+    FROM (SELECT *, CASE WHEN predicted_arrival = min(predicted_arrival) OVER (
+                    PARTITION BY mode, vehicle, stop_id ORDER BY predicted_arrival
+                    RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+                 THEN predicted_arrival END AS opening
+          FROM combined) o
 ),
 arrival_history AS (
     SELECT mode, run_number, vehicle_id, route, stop_name, stop_id, destination, predicted_arrival,
@@ -595,7 +593,7 @@ _FEED_ROWS = """
 SELECT 'train' AS feed, collected_at, payload FROM train_feed_payloads
 UNION ALL SELECT 'bus', collected_at, payload FROM bus_feed_payloads"""
 
-_CTE_NAMES = ["stage_train", "stage_bus", "combined", "flagged", "numbered", "arrival_history", "gaps",
+_CTE_NAMES = ["stage_train", "stage_bus", "combined", "numbered", "arrival_history", "gaps",
               "headways", "headway_stats", "train_observations", "bus_observations", "observations"]
 
 
@@ -622,92 +620,6 @@ UNION ALL
 SELECT 'bus', vehicle_id, stop_id, route, predicted_arrival, collected_at, is_delayed
 FROM a_stage_bus WHERE collected_at > (SELECT ts FROM mark)"""
 
-_NEW_OBS = """
-mark AS (SELECT coalesce(max(max_collected_at), TIMESTAMP '1970-01-01 00:00:00') AS ts FROM state),
-new_train AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY run_number, stop_id, predicted_arrival::DATE
-            ORDER BY collected_at DESC NULLS LAST, predicted_arrival DESC NULLS LAST,
-                     prediction_made_at DESC NULLS LAST, route DESC NULLS LAST,
-                     is_delayed DESC NULLS LAST, hour_of_day DESC NULLS LAST,
-                     day_of_week DESC NULLS LAST, day_name DESC NULLS LAST) AS rn
-        FROM a_stage_train WHERE collected_at > (SELECT ts FROM mark)) x WHERE rn = 1
-),
-new_bus AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY vehicle_id, stop_id, predicted_arrival
-            ORDER BY collected_at DESC NULLS LAST, prediction_made_at DESC NULLS LAST,
-                     route DESC NULLS LAST, is_delayed DESC NULLS LAST, hour_of_day DESC NULLS LAST,
-                     day_of_week DESC NULLS LAST, day_name DESC NULLS LAST) AS rn
-        FROM a_stage_bus WHERE collected_at > (SELECT ts FROM mark)) x WHERE rn = 1
-),
-delta AS (
-    SELECT mode, route, hour_of_day, day_of_week, day_name, count(*) AS n,
-           count(*) FILTER (WHERE NOT is_delayed) AS on_time, max(collected_at) AS mx
-    FROM (SELECT 'train' AS mode, route, is_delayed, hour_of_day, day_of_week, day_name, collected_at
-          FROM new_train
-          UNION ALL
-          SELECT 'bus', route, is_delayed, hour_of_day, day_of_week, day_name, collected_at FROM new_bus) u
-    GROUP BY ALL
-),
-merged AS (
-    SELECT coalesce(e.mode, n.mode) AS mode, coalesce(e.route, n.route) AS route,
-           coalesce(e.hour_of_day, n.hour_of_day) AS hour_of_day,
-           coalesce(e.day_of_week, n.day_of_week) AS day_of_week,
-           coalesce(e.day_name, n.day_name) AS day_name,
-           (coalesce(e.observation_count, 0) + coalesce(n.n, 0))::BIGINT AS observation_count,
-           (coalesce(e.on_time_count, 0) + coalesce(n.on_time, 0))::BIGINT AS on_time_count,
-           greatest(e.max_collected_at, n.mx) AS max_collected_at
-    FROM state e FULL OUTER JOIN delta n
-      ON e.mode IS NOT DISTINCT FROM n.mode AND e.route IS NOT DISTINCT FROM n.route
-     AND e.hour_of_day IS NOT DISTINCT FROM n.hour_of_day AND e.day_of_week IS NOT DISTINCT FROM n.day_of_week
-),
-incremental AS (
-    SELECT mode, route, hour_of_day, day_of_week, day_name, observation_count, on_time_count,
-           """ + _pct("on_time_count", "observation_count") + """ AS pct_on_time,
-           """ + _pct("observation_count - on_time_count", "observation_count") + """ AS pct_delayed,
-           max_collected_at
-    FROM merged
-)"""
-
-_STATE_AT_SPLIT = f""",
-state AS (
-    SELECT mode, route, hour_of_day, day_of_week, day_name, count(*)::BIGINT AS observation_count,
-           count(*) FILTER (WHERE NOT is_delayed)::BIGINT AS on_time_count,
-           max(collected_at) AS max_collected_at
-    FROM s_observations GROUP BY mode, route, hour_of_day, day_of_week, day_name
-),"""
-
-ON_TIME_INCREMENTAL_SQL = ("WITH " + _scoped(OBSERVATION_CTES, "s_", _SPLIT) + ",\n"
-                           + _scoped(OBSERVATION_CTES, "a_", None) + _STATE_AT_SPLIT + _NEW_OBS
-                           + "\nSELECT * FROM incremental")
-
-ON_TIME_INCREMENTAL_DRIFT_SQL = ("WITH " + _scoped(OBSERVATION_CTES, "s_", _SPLIT) + ",\n"
-                                 + _scoped(OBSERVATION_CTES, "a_", None) + _STATE_AT_SPLIT + _NEW_OBS
-                                 + f""",
-full_build AS (
-    SELECT mode, route, hour_of_day, day_of_week, count(*)::BIGINT AS n,
-           count(*) FILTER (WHERE NOT is_delayed)::BIGINT AS on_time,
-           {_pct("count(*) FILTER (WHERE is_delayed)", "count(*)")} AS pct_delayed
-    FROM a_observations GROUP BY mode, route, hour_of_day, day_of_week
-)
-SELECT coalesce(f.mode, i.mode) AS mode, coalesce(f.route, i.route) AS route,
-       coalesce(f.hour_of_day, i.hour_of_day) AS hour_of_day,
-       coalesce(f.day_of_week, i.day_of_week) AS day_of_week,
-       coalesce(f.n, 0)::BIGINT AS full_observations,
-       coalesce(i.observation_count, 0)::BIGINT AS incremental_observations,
-       coalesce(f.on_time, 0)::BIGINT AS full_on_time,
-       coalesce(i.on_time_count, 0)::BIGINT AS incremental_on_time,
-       f.pct_delayed AS full_pct_delayed, i.pct_delayed AS incremental_pct_delayed
-FROM full_build f FULL OUTER JOIN incremental i
-  ON f.mode IS NOT DISTINCT FROM i.mode AND f.route IS NOT DISTINCT FROM i.route
- AND f.hour_of_day IS NOT DISTINCT FROM i.hour_of_day AND f.day_of_week IS NOT DISTINCT FROM i.day_of_week
-WHERE coalesce(f.n, 0) <> coalesce(i.observation_count, 0)
-   OR coalesce(f.on_time, 0) <> coalesce(i.on_time_count, 0)
-   OR f.pct_delayed IS DISTINCT FROM i.pct_delayed""")
-
 HEADWAY_STATS_INCREMENTAL_SQL = ("WITH " + _scoped(HISTORY_CTES, "s_", _SPLIT) + ",\n"
                                  + _scoped(HISTORY_CTES, "a_", None) + """,
 latest AS (SELECT coalesce(max(collected_date), DATE '1970-01-01') AS d FROM s_headway_stats),

@@ -7,6 +7,7 @@ Readers select only the columns the jobs use, so scans prune the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TRAIN_COLUMNS = [
     "run_number", "route", "stop_id", "station_id", "station_name", "stop_desc",
@@ -60,6 +61,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a dataset's files; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def read_raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw train prediction log (one row per prediction per poll)."""
     return read_table(spark, data_dir, "raw_train_arrivals").select(*RAW_TRAIN_COLUMNS)
