@@ -49,6 +49,17 @@ def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
+def ngrams_by_word(words: list[str], chunk: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all words, one word after another, and how many each has."""
+    buckets, counts = [], []
+    for at in range(0, len(words), chunk):
+        part = words[at:at + chunk]
+        bucket, owner = ngrams(part)
+        buckets.append(bucket[np.argsort(owner, kind="stable")].astype(np.int32))
+        counts.append(np.bincount(owner, minlength=len(part)))
+    return np.concatenate(buckets), np.concatenate(counts)
+
+
 def split_words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
@@ -97,9 +108,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0, dimensions: int =
     if not vocabulary or len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0 if sum(labels) else -30.0)
     words, owners = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), list(map(len, rows)))
-    grams, of_word = ngrams(list(vocabulary))
-    grams = grams[np.argsort(of_word, kind="stable")]
-    count = np.bincount(of_word, minlength=len(vocabulary))
+    grams, count = ngrams_by_word(list(vocabulary))
     first = np.cumsum(count) - count
 
     random = np.random.default_rng(seed)
@@ -129,7 +138,8 @@ def train(texts: list[str], labels: list[int], seed: int = 0, dimensions: int =
             layer -= 0.1 * slope / np.sqrt(seen_layer)
             offset -= float(error.sum())
         model = ToxicityModel((vectors @ layer).astype(np.float32), offset)
-        scores = np.array(model.word_scores(list(vocabulary)))
+        total = np.concatenate([[0], np.cumsum(model.weights[grams], dtype=float)])
+        scores = (total[first + count] - total[first]) / np.maximum(count, 1)
     return model
 
 
@@ -138,18 +148,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(True))
 
 
-def fit(documents: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel:
     """Train on labelled documents that aren't held out, at most ``most`` of them, half of them toxic at best.
 
-    The bound keeps what the driver reads the same at every size of the corpus.
+    The labels are picked by their ids' hashes before any text is read, so the
+    driver reads as much at every size of the corpus, and no text is shuffled.
     Labels without a mark and documents without a text don't count.
     """
-    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    rows = (documents.select("doc_id", "text").where(~held_out(F.col("doc_id")) & F.col("text").isNotNull())
-            .join(marked, "doc_id"))
-    picked = [row for mark in (0, 1) for row in rows.where(F.col("toxic") == mark)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2).select("text", "toxic").collect()]
-    return train([row.text for row in picked], [row.toxic for row in picked])
+    marked = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+              .where(~held_out(F.col("doc_id"))))
+    marks = {row.doc_id: row.toxic for mark in (0, 1) for row in marked.where(F.col("toxic") == mark)
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2).collect()}
+    rows = (documents.where(F.col("doc_id").isin(list(marks)) & F.col("text").isNotNull())
+            .select("doc_id", "text").limit(most).collect())
+    rows.sort(key=lambda row: (row.doc_id, row.text))
+    return train([row.text for row in rows], [marks[row.doc_id] for row in rows])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
