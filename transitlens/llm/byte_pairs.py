@@ -126,7 +126,10 @@ def decode(ids: Column, path: str) -> Column:
 
     def text(rows: pa.Array) -> pa.Array:
         codec = byte_codec(path)
-        return pa.array([codec.decode(row.values.to_pylist() if row.is_valid else []) for row in rows], pa.string())
+        values, edges = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy().tolist()
+        valid = rows.is_valid().to_pylist()
+        return pa.array([codec.decode(values[a:b].tolist() if there else [])
+                         for a, b, there in zip(edges[:-1], edges[1:], valid, strict=True)], pa.string())
 
     return arrow_udf(text, "string")(ids)
 
