@@ -145,6 +145,39 @@ def selection_summary(cells: DataFrame) -> DataFrame:
         "max_headway_minutes")
 
 
+def first_service(stats: DataFrame, chosen: dict[str, str]) -> dict | None:
+    """The first service in the order of the selector lists that has the chosen values, with its ``stop_ids``.
+
+    If no service has them, the chosen values alone, without stops; None if nothing was chosen either.
+    """
+    services = service_stops(stats)
+    for name, value in chosen.items():
+        services = services.filter(F.col(name) == value)
+    row = (services.groupBy(*SERVICE).agg(F.collect_set("stop_id").alias("stop_ids"))
+                   .withColumn("label", route_label("route"))
+                   .orderBy("mode", numeric_label_key("label").asc_nulls_last(), "label", "route",
+                            "destination", "stop_name").first())
+    if row is None and not chosen:
+        return None
+    return dict.fromkeys(SERVICE) | {"stop_ids": []} | chosen if row is None else row.asDict()
+
+
+def service_view(stats: DataFrame, service: dict | None) -> DataFrame:
+    """One service's heatmap cells, daily trend and summary line, told apart by ``part``.
+
+    ``service`` comes from :func:`first_service`, ``stats`` may be filtered. Without rows
+    only the summary is left, with count 0; without a service there is nothing.
+    """
+    chosen = service or dict.fromkeys(SERVICE) | {"stop_ids": []}
+    rows = select_service(stats, chosen["mode"], chosen["route"], chosen["stop_ids"], chosen["destination"])
+    cells = _rollup(rows, CELL)
+    parts = (cells.withColumn("part", F.lit("cell"))
+             .unionByName(_rollup(rows, ["collected_date"]).withColumn("part", F.lit("day")), allowMissingColumns=True)
+             .unionByName(selection_summary(cells).withColumn("part", F.lit("summary")), allowMissingColumns=True))
+    return parts.filter(F.lit(service is not None)).select(
+        *[F.lit(chosen[name]).cast("string").alias(name) for name in SERVICE], "part", *CELL, "collected_date", *MEASURES)
+
+
 def _matrix(cells: DataFrame, keys: list[str], metric: str) -> DataFrame:
     hours = [F.max(F.when(F.col("hour_of_day") == h, F.col(metric).cast("double"))).alias(f"hour_{h}")
              for h in range(24)]

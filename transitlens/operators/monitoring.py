@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.time import hour_start, minute_start
@@ -18,20 +18,21 @@ def row_counts(raw: DataFrame, table_name: str, cutoff: str) -> DataFrame:
 def poll_coverage(raw: DataFrame, mode: str) -> DataFrame:
     """Rows and active minutes per collection hour, from the first to the last hour, gaps included.
 
-    The hour grid is generated from the log's first and last hour, so its
-    size is the log's time span in hours, independent of the row count.
+    The log is read once. Each hour with rows also brings the empty hours up to
+    the next one, so only hours are sorted, never rows.
     """
-    per_minute = (raw.select(minute_start("collected_at").alias("_minute"))
-                     .groupBy("_minute").agg(F.count(F.lit(1)).alias("_rows")))
-    per_hour = (per_minute.groupBy(hour_start("_minute").alias("hour_start"))
-                          .agg(F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("active_minutes")))
-    bounds = raw.agg(hour_start(F.min("collected_at")).alias("_lo"), hour_start(F.max("collected_at")).alias("_hi"))
-    grid = bounds.filter(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return (grid.join(per_hour, "hour_start", "left")
-                .select(F.lit(mode).alias("mode"), "hour_start",
-                        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-                        F.coalesce("active_minutes", F.lit(0)).cast("long").alias("active_minutes")))
+    per_minute = (raw.filter(F.col("collected_at").isNotNull())
+                     .groupBy(minute_start("collected_at").alias("_minute")).agg(F.count(F.lit(1)).alias("_rows")))
+    per_hour = (per_minute.groupBy(F.lit(mode).alias("mode"), hour_start("_minute").alias("_hour"))
+                          .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_minutes")))
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("_hour").over(Window.partitionBy("mode").orderBy("_hour"))
+    hours = F.sequence("_hour", F.coalesce(following - one_hour, "_hour"), one_hour)
+    active = F.col("hour_start") == F.col("_hour")
+    return (per_hour.withColumn("_hours", hours)
+                    .select("mode", "_hour", "_rows", "_minutes", F.explode("_hours").alias("hour_start"))
+                    .select("mode", "hour_start", F.when(active, F.col("_rows")).otherwise(0).alias("row_count"),
+                            F.when(active, F.col("_minutes")).otherwise(0).alias("active_minutes")))
 
 
 def duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:

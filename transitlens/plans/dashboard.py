@@ -50,6 +50,17 @@ def headway_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.headway_summary(headway_heatmap(spark, data_dir))
 
 
+def service_view(spark: SparkSession, data_dir: str, mode: str | None = None, route: str | None = None,
+                 destination: str | None = None, stop_name: str | None = None, day_type: str | None = None,
+                 recent_days: int | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The page of one service: summary, cells and trend. What isn't chosen is taken from the first match."""
+    stats = headway_stats_frame(spark, data_dir)
+    given = {"mode": mode, "route": route, "destination": destination, "stop_name": stop_name}
+    service = explore.first_service(stats, {name: value for name, value in given.items() if value is not None})
+    shown = explore.filter_recent(explore.filter_day_type(stats, day_type), recent_days, as_of)
+    return explore.service_view(shown, service)
+
+
 def heatmap_matrix(spark: SparkSession, data_dir: str, metric: str = "avg_headway_minutes") -> DataFrame:
     return explore.heatmap_matrix(headway_heatmap(spark, data_dir), metric)
 
