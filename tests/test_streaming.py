@@ -14,6 +14,7 @@ from transitlens.plans.marts import history_frame, on_time_frame
 from transitlens.sources.raw_log import RawLog
 from transitlens.sources.tables import (
     PAYLOAD_SCHEMA, RAW_BUS_COLUMNS, RAW_BUS_SCHEMA, RAW_TRAIN_COLUMNS, RAW_TRAIN_SCHEMA)
+from transitlens.streaming import visits as visit_stream
 from transitlens.streaming.ingest import appended_rows, start_feed_ingest
 from transitlens.streaming.on_time import OnTimeState, bus_candidates, start_on_time_stream, train_candidates
 from transitlens.streaming.sources import read_landed
@@ -76,11 +77,12 @@ def test_on_time_state_replay_is_idempotent(spark, sf0001):
     assert rows_of(state.rates().toPandas(), cols) == rows_of(on_time_frame(spark, sf0001).toPandas(), cols)
 
 
-def test_visit_stream_over_many_batches(spark, data_root, sf0001):
+def test_visit_stream_over_many_batches(spark, data_root, sf0001, monkeypatch):
     tf, _, _ = _landing(data_root, "raw_train_arrivals")
     bf, _, _ = _landing(data_root, "raw_bus_predictions")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = VisitState(spark, f"{root}/state", key_buckets=8)
+    monkeypatch.setattr(visit_stream, "FOLD_AFTER", 3)
     t = read_landed(spark, tf, RAW_TRAIN_SCHEMA, max_files_per_trigger=1)
     b = read_landed(spark, bf, RAW_BUS_SCHEMA, max_files_per_trigger=1)
     start_visit_stream(t, b, state, f"{root}/ck").awaitTermination()
@@ -126,3 +128,46 @@ def test_feed_batch_replay_does_not_double(spark, data_root):
     log.append(rows, load_id="bus-000000000007")
     log.append(rows, load_id="bus-000000000007")
     assert log.read().count() == rows.count()
+
+
+def _break_off(state, batch):
+    """Merge a batch whose new version can't be written."""
+    commit = state.marts.commit
+
+    def fail(*_, **__):
+        raise OSError("no space left")
+
+    state.marts.commit = fail
+    with pytest.raises(OSError):
+        state.merge(batch)
+    state.marts.commit = commit
+
+
+def test_interrupted_batches_lose_nothing(spark, sf0001):
+    raw_t = spark.read.parquet(f"{sf0001}/raw_train_arrivals.parquet")
+    raw_b = spark.read.parquet(f"{sf0001}/raw_bus_predictions.parquet")
+    odd = F.minute("predicted_arrival") % 2 == 1
+
+    rows = candidates(raw_t, raw_b)
+    visits = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), key_buckets=4)
+    visits.merge(rows.filter(odd))
+    before = rows_of(visits.history().toPandas(), HISTORY_COLUMNS)
+    _break_off(visits, rows.filter(~odd))
+    assert rows_of(visits.history().toPandas(), HISTORY_COLUMNS) == before
+    visits.merge(rows.filter(~odd))
+    assert rows_of(visits.history().toPandas(), HISTORY_COLUMNS) == rows_of(
+        history_frame(spark, sf0001).toPandas(), HISTORY_COLUMNS)
+
+    batch = train_candidates(raw_t).unionByName(bus_candidates(raw_b))
+    rates = OnTimeState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rates.merge(batch.filter(odd_observations()))
+    before = rows_of(rates.rates().toPandas(), ot_ops.RATE_COLUMNS)
+    _break_off(rates, batch.filter(~odd_observations()))
+    assert rows_of(rates.rates().toPandas(), ot_ops.RATE_COLUMNS) == before
+    rates.merge(batch.filter(~odd_observations()))
+    assert rows_of(rates.rates().toPandas(), ot_ops.RATE_COLUMNS) == rows_of(
+        on_time_frame(spark, sf0001).toPandas(), ot_ops.RATE_COLUMNS)
+
+
+def odd_observations():
+    return F.minute("collected_at") % 2 == 1

@@ -74,6 +74,17 @@ class VersionedMarts:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
+    def changes(self, name: str) -> DataFrame | None:
+        """The latest full version of a mart and all increments since, each row with its ``version``."""
+        m = self._manifest()
+        rows = [] if m is None else m.filter(F.col("mart") == name).orderBy("version").collect()
+        starts = [i for i, row in enumerate(rows) if row["kind"] == "full"]
+        paths = [row["path"] for row in rows[starts[-1] if starts else 0:]]
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return df.withColumn("version", F.col("version").cast("string"))
+
     def commit(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                kind: str = "full") -> DataFrame:
         """Write ``df`` as the next version of ``name`` and switch readers to it.

@@ -1,26 +1,25 @@
 """On-time rates kept current from streamed raw predictions.
 
 Deduplication spans the whole stream, so the stream keeps its observations
-as state: one row per observation key (train: run, stop, arrival date; bus:
-vehicle, stop, predicted arrival), stored partitioned by service date. A
-micro-batch
-
-1. stages its rows and takes the best (latest collected) row per key;
-2. merges them into the stored observations of the service dates it
-   touches, keeping the maximum per key;
-3. recomputes per-date partial counts for those dates only;
-4. publishes the rates as the sum of all partial counts, as a new version.
-
-Taking a maximum and recomputing from stored state are both idempotent, so a
-replayed batch leaves the same result, and the published rates always equal
-the full build over every row seen so far (NULL flags count as neither on
-time nor delayed). Late and backfilled rows are merged like any other.
+as state, stored by service date. A micro-batch
+
+1. stages its rows and takes the best (latest collected) row per observation
+   key (train: run, stop, arrival date; bus: vehicle, stop, predicted arrival);
+2. appends them to the stored observations;
+3. counts the service dates it touches anew, from the best row of each key,
+   and reads no other date;
+4. publishes the counts of all dates and the rates that follow from them, each
+   as a new version.
+
+Nothing stored is ever overwritten. A batch that breaks off leaves the last
+version in place, and its repetition appends rows that change no maximum. The
+published rates always equal the full build over every row seen so far (NULL
+flags count as neither on time nor delayed). Late and backfilled rows are
+merged like any other.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,12 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlens.functions.numeric import percent_tenths
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators.staging import stage_bus, stage_train
-from transitlens.sources.marts import VersionedMarts, try_read_parquet
+from transitlens.sources.marts import VersionedMarts
 from transitlens.sources.tables import MART_SCHEMAS
 
 OBS_KEY = ["mode", "vehicle", "stop_id", "service_date", "bus_arrival"]
 ORDER = ["collected_at", "predicted_arrival", "prediction_made_at", *ot_ops.OBS_VALUE_COLUMNS]
 MART = "on_time_stream"
+COUNTS = "date_counts"
 
 
 def train_candidates(raw_train: DataFrame) -> DataFrame:
@@ -57,49 +57,43 @@ def best_per_key(candidates: DataFrame) -> DataFrame:
 
 
 class OnTimeState:
-    """Stored observations, per-date partial counts and published rates under ``root``."""
+    """Stored observations, counts by date and published rates under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.observations = f"{self.root}/observations"
-        self.partials = f"{self.root}/partials"
         self.marts = VersionedMarts(spark, f"{self.root}/published")
 
-    def _overwrite_dates(self, df: DataFrame, path: str) -> None:
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").partitionBy("service_date").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(path))
-
     def merge(self, candidates: DataFrame) -> None:
-        """Merge a batch of candidates and recompute the touched dates' partial counts."""
+        """Store a batch of candidates and count the dates it touches anew."""
         batch = best_per_key(candidates).persist()
         try:
-            if batch.isEmpty():
+            dates = [row.service_date for row in batch.select("service_date").distinct().collect()]
+            if not dates:
                 return
-            dates = batch.select("service_date").distinct()
-            stored = try_read_parquet(self.spark, self.observations)
-            merged = batch
-            if stored is not None:
-                merged = stored.join(dates, "service_date", "left_semi").select(*OBS_KEY, "best").unionByName(batch)
-            merged = merged.groupBy(*OBS_KEY).agg(F.max("best").alias("best"))
-            self._overwrite_dates(merged, self.observations)
-            touched = self.spark.read.parquet(self.observations).join(dates, "service_date", "left_semi")
-            partial = (touched.select("service_date", F.col("mode"),
-                                      *[F.col("best")[c].alias(c) for c in ORDER])
-                       .groupBy("service_date", *ot_ops.RATE_KEYS)
-                       .agg(F.count(F.lit(1)).alias("observation_count"),
-                            F.count_if(F.col("is_delayed") == F.lit(False)).alias("on_time_count"),
-                            F.count_if(F.col("is_delayed")).alias("delayed_count"),
-                            F.max("collected_at").alias("max_collected_at")))
-            self._overwrite_dates(partial, self.partials)
+            batch.write.mode("append").partitionBy("service_date").parquet(self.observations)
         finally:
             batch.unpersist()
+        date = F.col("service_date")
+        touched = (F.coalesce(date.isin([d for d in dates if d is not None]), F.lit(False))
+                   | (date.isNull() & F.lit(None in dates)))
+        best = (self.spark.read.schema(batch.schema).parquet(self.observations).where(touched)
+                .groupBy(*OBS_KEY).agg(F.max("best").alias("best")))
+        counts = (best.select("service_date", "mode", *[F.col("best")[c].alias(c) for c in ORDER])
+                  .groupBy("service_date", *ot_ops.RATE_KEYS)
+                  .agg(F.count(F.lit(1)).alias("observation_count"),
+                       F.count_if(F.col("is_delayed") == F.lit(False)).alias("on_time_count"),
+                       F.count_if(F.col("is_delayed")).alias("delayed_count"),
+                       F.max("collected_at").alias("max_collected_at")))
+        earlier = self.marts.current(COUNTS)
+        if earlier is not None:
+            counts = earlier.where(~touched).unionByName(counts)
+        self.marts.commit(counts, COUNTS)
 
     def rates(self) -> DataFrame:
-        """Current rates: all partial counts summed per group."""
-        parts = try_read_parquet(self.spark, self.partials)
+        """Current rates: the counts of all dates summed per group."""
+        parts = self.marts.current(COUNTS)
         if parts is None:
             return self.spark.createDataFrame([], MART_SCHEMAS["on_time_by_route_hour"])
         agg = parts.groupBy(*ot_ops.RATE_KEYS).agg(
