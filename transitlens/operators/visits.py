@@ -50,7 +50,8 @@ def visit_points(combined: DataFrame) -> DataFrame:
 
     ``combined`` is the output of :func:`combine_modes`. Adds ``rows`` (staged
     rows at that point), ``latest`` and ``earliest`` (ordering structs),
-    ``visit_start`` and ``visit_number``.
+    ``visit_start`` and ``visit_number``. The points are written once to the
+    shared folder before they are numbered, so the raw rows are read once.
     """
     points = combined.groupBy(*VISIT_KEYS, "predicted_arrival").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -58,7 +59,7 @@ def visit_points(combined: DataFrame) -> DataFrame:
         F.min(earliest_row_order()).alias("earliest"))
     return number_sessions(points, VISIT_KEYS, "predicted_arrival", VISIT_GAP_SECONDS,
                            bucket_seconds=DEFAULT_BUCKET_SECONDS,
-                           start_col="visit_start", number_col="visit_number")
+                           start_col="visit_start", number_col="visit_number", materialize=True)
 
 
 def numbers_from_points(combined: DataFrame, points: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def errors_from_points(combined: DataFrame, points: DataFrame) -> DataFrame:
     visit = F.struct(*VISIT_KEYS, "visit_start")
     finals = (points.groupBy(*VISIT_KEYS, "visit_start").agg(F.max("latest").alias("latest"))
                     .select(visit.alias("_v"), F.col("latest.predicted_arrival").alias("final_arrival")))
-    rows = combined.withColumn("_p", point).join(
-        points.select(point.alias("_p"), visit.alias("_v")), "_p", "inner")
-    return (rows.join(finals, "_v", "inner").drop("_p", "_v")
-                .withColumn("error_seconds", F.abs(epoch_second("predicted_arrival") - epoch_second("final_arrival"))))
+    # Points learn their visit's final arrival first, so the many raw rows are joined only once, on the point.
+    points = points.select(point.alias("_p"), visit.alias("_v")).join(finals, "_v").drop("_v")
+    return (combined.withColumn("_p", point).join(points, "_p").drop("_p")
+                    .withColumn("error_seconds", F.abs(epoch_second("predicted_arrival") - epoch_second("final_arrival"))))
