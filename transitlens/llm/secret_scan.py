@@ -54,9 +54,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
+# A private key in armour reaches to its END line. If that is missing, it reaches over headers and base64 lines,
+# which may be indented, quoted or joined by written-out line breaks; the last one may be short.
+BETWEEN = r"""(?:\\[nrt]|[\s"'>#*+,|\\])"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{BETWEEN}*+[A-Za-z-]+:\x20[^\n\\]*+(?:\n|\\n))*+(?:{BETWEEN}*+[A-Za-z0-9+/]{{16,}}+=*+)++"
+    rf"(?:{BETWEEN}++[A-Za-z0-9+/=]++(?=[\x20\t\r\"',]*(?:\n|\\|\Z)))?)?")
 # Public formats of tokens and keys that services hand out.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36}"),
     Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
