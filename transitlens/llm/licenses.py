@@ -1,18 +1,23 @@
 """Licence notices in texts.
 
-Lines, paragraphs and whole texts are reduced to their words and compared with
-licence notices by the Dice coefficient of their word pairs. A notice can only
-reach the threshold against a text of about its own size, so each passage meets
-just the notices of fitting size.
+Texts and licence notices are reduced to their words and compared by the Dice
+coefficient of their word pairs. A notice may stand anywhere in a text, so
+passages reach from any run of pairs that it shares with the text to any later
+one near by: a passage that starts or ends elsewhere is never more like it.
+Texts without the rarer words of all notices are left out first.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Words that many texts hold, so they are the last to tell whether a text can hold a notice.
+COMMON = "a all and any are as be by for from in is it may not of on or that the this to under use with you".split()
+
 # Licence, and the notice with which its texts or their authors name it.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -50,52 +55,97 @@ NOTICES = (
 )
 
 
-def normal(text: Column) -> Column:
-    """The text in lower case with one space for all that is no letter, digit or line break."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def word_pairs(words: list[str]) -> list[str]:
+    """The distinct pairs of neighbouring words."""
+    return list(dict.fromkeys(map(" ".join, zip(words, words[1:], strict=False))))
+
+
+def needed_words(words: list[str], least: float) -> set[str]:
+    """Words of a notice of which any passage with a Dice coefficient of ``least`` holds one."""
+    needed: set[str] = set()
+    shared = least / (2 - least) * len(word_pairs(words)) - 1e-9
+    for word in sorted(set(words), key=lambda w: (w in COMMON, -len(w), w)):
+        if sum(needed.isdisjoint(pair.split()) for pair in word_pairs(words)) < shared:
+            break
+        needed.add(word)
+    return needed
+
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def pairs(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words of a normalised passage."""
-    words = F.split(passage, " +")
-    return F.get(F.transform(F.array(words), lambda w: F.array_distinct(F.filter(
-        F.transform(w, lambda x, k: F.concat_ws(" ", x, F.get(w, k + 1))), lambda _, k: k < F.size(w) - 1))), F.lit(0))
 
+def passages(pairs: Column, hits: Column, notice: Column, least: float) -> Column:
+    """The passages like a notice: margin, similarity, license, start, end.
+
+    ``pairs`` are the text's word pairs, ``hits`` the places of those that are in
+    any notice. The margin tells by how many pairs a passage exceeds ``least``,
+    so a long notice goes before a shorter one that is a part of it.
+    """
+    own = notice["pairs"]
+
+    def compare(start: Column, end: Column) -> Column:
+        passage = F.array_distinct(F.slice(pairs, start + 1, end - start + 1))
 
-def notice_table(spark: SparkSession, notices, least: float) -> DataFrame:
-    """One row for each notice and number of word pairs that a passage like it can have."""
-    rows = spark.range(1).select(F.inline(F.array(*(
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in notices))))
-    rows = rows.select("license", pairs(F.trim(F.translate(normal(F.col("notice")), "\n", " "))).alias("notice_pairs"))
-    size = F.size("notice_pairs")
-    return rows.select("license", "notice_pairs", F.explode(F.sequence(
-        F.ceil(size * least / (2 - least)).cast("int"), F.floor(size * (2 - least) / least).cast("int"))).alias("size"))
+        def rate(x: Column) -> Column:
+            common, sizes = F.size(F.array_intersect(x, own)), F.size(x) + F.size(own)
+            return F.struct((2 * common - least * sizes).alias("margin"), (2 * common / sizes).alias("similarity"),
+                            notice["license"].alias("license"), start.alias("start"), end.alias("end"))
+
+        return once(passage, rate)
+
+    def spans(at: Column) -> Column:
+        starts = F.filter(at, lambda x, k: F.coalesce(F.get(at, k - 1) < x - 1, F.lit(True)))
+        ends = F.filter(at, lambda x, k: F.coalesce(F.get(at, k + 1) > x + 1, F.lit(True)))
+        return once(F.struct(starts.alias("starts"), ends.alias("ends")), lambda runs: F.flatten(F.transform(
+            runs["starts"], lambda a, k: F.transform(
+                F.filter(F.slice(runs["ends"], k + 1, notice["longest"]), lambda b: b - a < notice["longest"]),
+                lambda b: compare(a, b)))))
+
+    found = once(F.filter(hits, lambda i: F.array_contains(own, F.get(pairs, i))), spans)
+    return F.filter(found, lambda x: x["similarity"] >= least)
+
+
+def without_overlaps(found: Column) -> Column:
+    """The passages by falling margin, without those that overlap one before them."""
+    kind = "array<struct<margin:double,similarity:double,license:string,start:int,end:int>>"
+    return F.aggregate(F.sort_array(found.cast(kind), asc=False), F.array().cast(kind), lambda kept, x: F.when(
+        F.exists(kept, lambda y: (y["start"] <= x["end"]) & (x["start"] <= y["end"])), kept)
+        .otherwise(F.concat(kept, F.array(x))))
 
 
 def find_licenses(documents: DataFrame, notices=NOTICES, least: float = 0.75) -> DataFrame:
     """The licences that documents name: doc_id, license, similarity, passages.
 
     A passage counts for the notice most like it, if their Dice coefficient is
-    at least ``least``; similarity is the best of the document's ``passages``
-    for that licence. Documents without a notice, null and empty texts have no
-    row. Documents that repeat a doc_id are taken together. Columns other than
-    doc_id and text are not looked at.
+    at least ``least``; similarity is the best of the document's different
+    ``passages`` for that licence. Documents without a notice, null and empty
+    texts have no row. Documents that repeat a doc_id are taken together.
+    Columns other than doc_id and text are not looked at.
     """
-    most = max(len(text.split()) for _, text in notices) * (2 - least) / least
-    text = normal(F.col("text"))
-    passages = F.array_distinct(F.transform(
-        F.concat(F.split(text, "\n"), F.split(text, r"\n *\n"), F.array(text)),
-        lambda x: F.trim(F.translate(x, "\n", " "))))
-    words = F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))) + 1
-    table = notice_table(documents.sparkSession, notices, least)
-    found = (documents.select("doc_id", F.explode(passages).alias("passage"))
-             .where((words >= 2) & (words <= math.ceil(2 * most)))
-             .select("doc_id", "passage", pairs(F.col("passage")).alias("pairs"))
-             .withColumn("size", F.size("pairs")).join(table, "size"))
-    common = F.size(F.array_intersect("pairs", "notice_pairs"))
-    found = (found.select("doc_id", "passage", "license",
-                          (2 * common / (F.col("size") + F.size("notice_pairs"))).alias("similarity"))
-             .where(F.col("similarity") >= least))
-    best = found.groupBy("doc_id", "passage").agg(F.max(F.struct("similarity", "license")).alias("best"))
-    return (best.groupBy("doc_id", F.col("best.license").alias("license"))
-            .agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("passages")))
+    worded = [(name, re.sub(r"[\W_]+", " ", text.lower()).split()) for name, text in notices]
+    needed = sorted(set().union(*(needed_words(words, least) for _, words in worded)))
+    every = sorted({pair for _, words in worded for pair in word_pairs(words)})
+    table = F.array(*(F.struct(
+        F.lit(name).alias("license"), F.array(*map(F.lit, word_pairs(words))).alias("pairs"),
+        F.lit(math.ceil(len(words) * (2 - least) / least)).alias("longest")) for name, words in worded))
+
+    # Exploding arrays of one keeps each step's result, which later steps use several times.
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
+    rows = (documents.select("doc_id", F.explode(F.array(words)).alias("words"))
+            .where(F.arrays_overlap("words", F.array(*map(F.lit, needed)))))
+    rows = rows.select("doc_id", F.explode(F.array(F.transform(
+        "words", lambda x, k: F.concat_ws(" ", x, F.get("words", k + 1))))).alias("pairs"))
+    hits = F.filter(F.transform("pairs", lambda x, k: F.when(x.isin(every), k)), lambda k: k.isNotNull())
+    rows = rows.select("doc_id", "pairs", F.explode(F.array(hits)).alias("hits")).where(F.size("hits") > 0)
+    shared = F.transform("hits", lambda i: F.get("pairs", i))
+    fitting = once(shared, lambda x: F.filter(table, lambda n: F.size(
+        F.array_intersect(n["pairs"], x)) >= least / (2 - least) * F.size(n["pairs"]) - 1e-9))
+    rows = rows.select("doc_id", "pairs", "hits", F.explode(F.array(fitting)).alias("fitting")).where(F.size("fitting") > 0)
+    found = F.flatten(F.transform("fitting", lambda n: passages(F.col("pairs"), F.col("hits"), n, least)))
+    rows = rows.select("doc_id", "pairs", F.explode(without_overlaps(found)).alias("found"))
+    passage = F.array_join(F.slice("pairs", F.col("found.start") + 1, F.col("found.end") - F.col("found.start") + 1), " ")
+    return (rows.select("doc_id", "found.license", "found.similarity", F.xxhash64(passage).alias("passage"))
+            .groupBy("doc_id", "license")
+            .agg(F.max("similarity").alias("similarity"), F.size(F.collect_set("passage")).cast("long").alias("passages")))
