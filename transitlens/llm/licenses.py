@@ -18,8 +18,48 @@ from pyspark.sql import functions as F
 # Words that many texts hold, so they are the last to tell whether a text can hold a notice.
 COMMON = "a all and any are as be by for from in is it may not of on or that the this to under use with you".split()
 
+# Licences whose notices differ in a few words only: each needs its own, or it goes by the name of another.
+GNU = (
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+GNU_NOTICES = (
+    "This work is licensed under the GNU {kind} Public License, version {version}.",
+    "Licensed under the GNU {kind} Public License v{version}.",
+    *(f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {{kind}} "
+      "Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
+      "your option) any later version." for work in ("program", "library")),
+)
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+CREATIVE_COMMONS_VERSIONS = (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
+                             ("4.0", "International"))
+# The BSD licences share their start and are told apart by the clauses that follow.
+BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+             "that the following conditions are met:")
+BSD_COPIES = (" Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+              "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list "
+              "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+              "distribution.")
+BSD_ADVERTISING = (" All advertising materials mentioning features or use of this software must display the following "
+                   "acknowledgement: This product includes software developed by the organization.")
+BSD_NAMES = (" Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission.")
+
 # Licence, and the notice with which its texts or their authors name it.
 NOTICES = (
+    *((name, notice.format(kind=kind, version=version)) for name, kind, version in GNU for notice in GNU_NOTICES),
+    *((f"CC-{short}-{version}", notice) for short, long in CREATIVE_COMMONS for version, scope in CREATIVE_COMMONS_VERSIONS
+      for notice in (f"Licensed under CC {short} {version}.",
+                     f"This work is licensed under a Creative Commons {long} {version} {scope} License.")),
+    ("BSD-2-Clause", BSD_START),
+    ("BSD-2-Clause", BSD_START + BSD_COPIES),
+    ("BSD-3-Clause", BSD_START + BSD_COPIES + BSD_NAMES),
+    ("BSD-4-Clause", BSD_START + BSD_COPIES + BSD_ADVERTISING + BSD_NAMES),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -31,25 +71,12 @@ NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
 )
