@@ -17,12 +17,30 @@ SPACE = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Frequent words of English, French, German and Spanish, which ordinary sentences can't do without.
+# Frequent words of languages in Latin script, which ordinary sentences can't do without: English, French, German,
+# Spanish; Italian, Portuguese, Catalan, Romanian; Dutch, Afrikaans, Swedish, Danish and Norwegian, Icelandic; Polish,
+# Czech and Slovak, Croatian and Slovene; Finnish, Estonian, Hungarian; Latvian, Lithuanian; Turkish, Albanian;
+# Indonesian and Malay, Tagalog, Vietnamese, Swahili; Irish, Welsh, Basque.
 STOP_WORDS = """
 the of and to in is it for with as on by at that this be are was from have not or an
 de la le les des et un une du en que qui pour dans est sur pas au par il
 der die das und den von zu mit sich dem nicht ein eine als auch auf für ist im
 el los las y del se por con una su para es al lo como más o pero
+di che è e i della del per non sono gli nel da alla anche
+os do da em um uma não com no na mais dos ao é
+els amb però és als i și în cu nu pe care din mai este sau
+het een van dat niet zijn op te voor met aan er maar ook nie wat vir
+och att det som på är av för den inte till har og ikke til men af við ekki sem að
+w z na nie się że do jest jak ale oraz od po za przez
+a v je že s se si to jako byl ako sa bol k u da su za kao ali nije ki pa ter bil
+ja on ei että oli mutta hän se kun myös ning see et oma ka
+az és hogy nem egy meg is volt de csak
+un ir ar no kas bet par tas kad yra su iš tai buvo
+ve bir bu için ile çok ama gibi daha dhe të në një për me nga
+yang dan di ini itu dengan untuk dari tidak pada ke ang ng sa mga ay na
+và của là có không được một trong cho những các
+ya na wa kwa ni katika za la kuwa
+agus an na ar is yn y yr ac i o eta da ez bat
 """.split()
 
 # measure, least, most
@@ -31,7 +49,7 @@ THRESHOLDS = (
     ("repeated_words", None, 0.3),  # share of the words in windows that come again
     ("word_length", 2, 12),  # mean, in code points
     ("symbols", None, 0.1),  # for each word
-    ("stop_words", 0.05, None),  # share of the words
+    ("stop_words", 0.05, None),  # share of the words; all of them in other scripts than Latin
     ("echoes", None, 0.3),  # share of the words that repeat the word before
     ("repeated_lines", None, 0.5),  # share of the lines with a word
 )
@@ -69,7 +87,8 @@ def repeated_words(words: Column, size: Column) -> Column:
 def measure(documents: DataFrame) -> DataFrame:
     """Each document as a struct ``document``, with counts of its text.
 
-    n_words; word_chars, the code points in words; n_symbols; n_lines, the lines
+    n_words; word_chars, the code points in words; n_symbols; n_foreign, the
+    letters of other scripts than Latin; n_lines, the lines
     with a word; n_dup_lines, those equal to an earlier one; n_stop_words;
     n_echoes, the words that repeat the one before;
     n_repeat_words, see :func:`repeated_words`. A null text counts as empty.
@@ -79,10 +98,11 @@ def measure(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     rows = documents.select(F.struct("*").alias("document"))
     rows = rows.select("document", words.alias("words"), lines.alias("lines"),
-                       F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
+                       F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+                       F.length(F.regexp_replace(text, r"[\x00-\x{24F}\P{L}\p{IsLatin}]+", "")).alias("n_foreign"))
     size = F.size("words")
     return rows.select(
-        "document", "n_symbols", size.cast("long").alias("n_words"),
+        "document", "n_symbols", "n_foreign", size.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -100,7 +120,7 @@ def passes(thresholds=THRESHOLDS) -> Column:
         "word_length": F.col("word_chars") / n,
         "symbols": F.col("n_symbols") / n,
         "echoes": F.col("n_echoes") / n,
-        "stop_words": F.col("n_stop_words") / n,
+        "stop_words": F.when(2 * F.col("n_foreign") > F.col("word_chars"), 1.0).otherwise(F.col("n_stop_words") / n),
         "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     }
     bounds = [measures[name] >= least for name, least, _ in thresholds if least is not None]
