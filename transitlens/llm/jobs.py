@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import byte_pairs, licenses, packing, quality, secret_scan, simhash, token_counts, token_store
+from transitlens.llm import (
+    byte_pairs, lexical_search, licenses, minhash, packing, quality, secret_scan, simhash, token_counts, token_store)
 from transitlens.llm import toxicity as tox
 from transitlens.llm.texts import tokenizer_path
 from transitlens.session import checkpoint_root
@@ -79,3 +80,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(of(*kinds)), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("secrets")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to look for leaked test data."""
+    return lexical_search.search(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), 10)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with mostly the same four-word shingles that each document belongs to."""
+    return minhash.near_duplicates(read_documents(spark, data_dir), 4, 80)
