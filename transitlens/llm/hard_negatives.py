@@ -49,7 +49,8 @@ class Bucket:
     """Rows of similar length, with a sorted list of each coordinate of their directions."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, lengths: np.ndarray):
-        self.ids, self.labels, self.vectors, self.longest = ids, labels, vectors, lengths.max()
+        self.ids, self.labels, self.longest = ids, labels, lengths.max()
+        self.vectors = {np.int64: vectors}
         self.directions = vectors / np.maximum(lengths, SLACK)[:, None]
         self.order = np.argsort(self.directions, axis=0)
         self.lists = np.take_along_axis(self.directions, self.order, axis=0)
@@ -70,40 +71,56 @@ class Bucket:
         shortest = min(range(len(ends)), key=lambda i: ends[i][1] - ends[i][0])
         rows = self.order[slice(*ends[shortest]), focus[shortest]]
         for i, f in enumerate(focus):
-            if i != shortest:
+            if i != shortest and ends[i][1] - ends[i][0] < len(self.ids):
                 value = self.directions[rows, f]
                 rows = rows[(value >= low[i]) & (value <= high[i])]
         return rows
 
+    def products(self, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """Exact inner products, in the fastest type that holds every sum on the way."""
+        most = np.sqrt(vector @ vector.astype(float)) * self.longest
+        kind = np.float32 if most < 1 << 23 else np.float64 if most < 1 << 52 else np.int64
+        if kind not in self.vectors:
+            self.vectors[kind] = self.vectors[np.int64].astype(kind)
+        vectors, vector = self.vectors[kind], vector.astype(kind)
+        few = 8 * len(rows) < len(vectors)
+        return (vectors[rows] @ vector if few else (vectors @ vector)[rows]).astype(np.int64)
+
 
 @dataclass
 class Search:
-    """The ``k`` best rows for an anchor with the same or another label and a score from ``low`` to ``high``."""
+    """The ``k`` best rows for an anchor with the same or another label, for each range of scores."""
 
     anchor: int
     label: int
     vector: np.ndarray
     k: int
     same: bool
-    low: float = -np.inf
-    high: float = np.inf
-    scores: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    ranges: list[tuple[float, float]]
+    best: list[tuple[np.ndarray, np.ndarray]] = field(init=False)  # scores and ids so far
+
+    def __post_init__(self):
+        self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in self.ranges]
 
     def visit(self, bucket: Bucket) -> None:
-        least = max(self.low, self.scores[-1]) if len(self.ids) == self.k else self.low
-        rows = bucket.candidates(self.vector, least)
-        rows = rows[((bucket.labels[rows] == self.label) == self.same) & (bucket.ids[rows] != self.anchor)]
-        scores = bucket.vectors[rows] @ self.vector
-        fitting = (scores >= least) & (scores <= self.high)
-        scores = np.concatenate([self.scores, scores[fitting]])
-        ids = np.concatenate([self.ids, bucket.ids[rows[fitting]]])
-        best = np.lexsort((ids, -scores))[:self.k]
-        self.scores, self.ids = scores[best], ids[best]
+        least = [max(low, scores[-1]) if len(scores) == self.k else low
+                 for (low, _), (scores, _) in zip(self.ranges, self.best, strict=True)]
+        rows = bucket.candidates(self.vector, min(least))
+        scores = bucket.products(rows, self.vector)
+        hits = np.flatnonzero(scores >= min(least))
+        rows, scores = rows[hits], scores[hits]
+        hits = ((bucket.labels[rows] == self.label) == self.same) & (bucket.ids[rows] != self.anchor)
+        ids, scores = bucket.ids[rows[hits]], scores[hits]
+        for i, ((_, high), (old_scores, old_ids)) in enumerate(zip(self.ranges, self.best, strict=True)):
+            fitting = (scores >= least[i]) & (scores <= high)
+            if fitting.any():
+                both, names = np.concatenate([old_scores, scores[fitting]]), np.concatenate([old_ids, ids[fitting]])
+                first = np.lexsort((names, -both))[:self.k]
+                self.best[i] = both[first], names[first]
 
 
 def run_searches(vectors: DataFrame, searches: list[Search], width: int, k: int) -> DataFrame:
-    """The best rows of each search over all vectors: search (its place in the list), rank, vec_id, score."""
+    """The best rows of each search over all vectors: search and range (their places), vec_id, score, rank."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +129,14 @@ def run_searches(vectors: DataFrame, searches: list[Search], width: int, k: int)
                 bucket = Bucket(ids.to_numpy(), labels.to_numpy(), matrix(rows, width), lengths.to_numpy())
                 for search in searches:
                     search.visit(bucket)
-        for number, search in enumerate(searches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(search.ids), number)), pa.array(search.ids),
-                                              pa.array(search.scores)], ["search", "vec_id", "score"])
+        found = [(number, i, *row) for number, search in enumerate(searches)
+                 for i, best in enumerate(search.best) for row in zip(*(x.tolist() for x in best), strict=True)]
+        columns = list(zip(*found, strict=True)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["search", "range", "score", "vec_id"])
 
     found = (vectors.select("vec_id", "label", "vector", "length")
-             .mapInArrow(scan, "search long, vec_id long, score long"))
-    place = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "vec_id"))
+             .mapInArrow(scan, "search long, range long, score long, vec_id long"))
+    place = F.row_number().over(Window.partitionBy("search", "range").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k)
 
 
@@ -147,15 +165,17 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     blocks, found = -(-anchors.count() // ANCHORS), []
     for block in range(blocks):
         own = anchors.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "label", "vector").collect()
-        looks = [Search(a.vec_id, a.label, np.array([*a.vector, *[0] * (width - len(a.vector))], np.int64), positives, True)
-                 for a in own]
-        pairs = run_searches(vectors, looks, width, positives).collect()
-        hard = [(looks[p.search], p) for p in pairs if p.score >= 0]
-        looks = [Search(a.anchor, a.label, a.vector, negatives, False, -(-low * p.score // 100), high * p.score // 100)
-                 for a, p in hard]
-        names = spark.createDataFrame([(i, a.anchor, p.vec_id, p.score) for i, (a, p) in enumerate(hard)],
-                                      "search long, anchor_id long, positive_id long, positive_score long")
-        found.append(scratch_table(run_searches(vectors, looks, width, negatives).join(names, "search").select(
+        looks = [Search(a.vec_id, a.label, np.array([*a.vector, *[0] * (width - len(a.vector))], np.int64), positives,
+                        True, [(-np.inf, np.inf)]) for a in own]
+        pairs: dict[int, list] = {}
+        for row in run_searches(vectors, looks, width, positives).where("score >= 0").collect():
+            pairs.setdefault(row.search, []).append(row)
+        looks = [Search(looks[i].anchor, looks[i].label, looks[i].vector, negatives, False,
+                        [(-(-low * p.score // 100), high * p.score // 100) for p in own]) for i, own in pairs.items()]
+        names = spark.createDataFrame(
+            [(i, j, look.anchor, p.vec_id, p.score) for i, (look, own) in enumerate(zip(looks, pairs.values(), strict=True))
+             for j, p in enumerate(own)], "search long, range long, anchor_id long, positive_id long, positive_score long")
+        found.append(scratch_table(run_searches(vectors, looks, width, negatives).join(names, ["search", "range"]).select(
             "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
             F.col("score").alias("negative_score"))))
     out = spark.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, "
