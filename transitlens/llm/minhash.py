@@ -164,18 +164,18 @@ def families(classes: DataFrame, least: float) -> DataFrame:
 
 def full_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """node and shingles of the documents with certain ids; their texts are shuffled only if the ids are many."""
-    shinglers: list[Shingler] = []
-
-    def shingled(texts: pa.Array) -> pa.Array:
-        if not shinglers:
-            shinglers.append(Shingler(size))
-        sets = [s.tobytes() for block in blocks(texts) for s in shinglers[0].sets(block)]
-        return pa.StructArray.from_arrays([pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-                                           pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    texts = (documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("first_id"), "text")
-             .join(ids, "first_id", "left_semi"))
-    return texts.select(arrow_udf(shingled, "struct<node:binary,shingles:binary>")("text").alias("set")).select("set.*")
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(size)
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                sets = [s.tobytes() for s in shingler.sets(block)]
+                yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+                                                  pa.array(sets, pa.binary())], ["node", "shingles"])
+
+    ids_of = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("first_id")
+    texts = documents.select(ids_of, "text").join(ids, "first_id", "left_semi")
+    return texts.select("text").mapInArrow(shingled, "node binary, shingles binary")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
