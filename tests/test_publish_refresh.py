@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from transitlens.functions.labels import TRAIN_ROUTE_CODES
 from transitlens.plans import marts, publish
-from transitlens.plans.refresh import refresh
+from transitlens.plans.refresh import full_refresh, refresh
+from transitlens.sources.marts import VersionedMarts
 from transitlens.sources.raw_log import RawLog
 from transitlens.sources.tables import (
     RAW_BUS_COLUMNS, RAW_BUS_SCHEMA, RAW_TRAIN_COLUMNS, RAW_TRAIN_SCHEMA, read_raw_bus, read_raw_train)
@@ -73,3 +74,55 @@ def test_refresh_runs_every_step_and_keeps_rows(spark, clean_dir, tmp_path):
     assert all(r["status"] == "ok" for r in again)
     both = spark.read.parquet(f"{root}/archive/raw_bus_predictions").select(*RAW_BUS_COLUMNS).unionByName(bus.read())
     assert both.exceptAll(original).count() == 0 and original.exceptAll(both).count() == 0
+
+
+STATS, HISTORY, RATES = "headway_stats", "arrival_history", "on_time_by_route_hour"
+
+
+def logs_of(spark, folder, root):
+    train = RawLog(spark, f"{root}/raw/train", RAW_TRAIN_COLUMNS, RAW_TRAIN_SCHEMA)
+    bus = RawLog(spark, f"{root}/raw/bus", RAW_BUS_COLUMNS, RAW_BUS_SCHEMA)
+    train.append(read_raw_train(spark, folder))
+    bus.append(read_raw_bus(spark, folder))
+    return train, bus
+
+
+def content(df):
+    return rows_of(df.toPandas(), df.columns)
+
+
+@pytest.mark.parametrize("cutoff", ["2026-03-02 12:00:00", "2026-03-03 00:00:00", "2026-03-09 00:00:00"])
+def test_repeated_refreshes_change_no_statistics(spark, clean_dir, tmp_path, cutoff):
+    """The cutoff lies inside the dates that are computed anew, at the start of the last one, or behind them all."""
+    root = str(tmp_path)
+    train, bus = logs_of(spark, clean_dir, root)
+    expected = content(marts.headway_stats_frame(spark, clean_dir))
+    for full in (False, False, True):
+        report = refresh(spark, train, bus, root, cutoff, full).collect()
+        assert all(r["status"] == "ok" for r in report)
+        stored = VersionedMarts(spark, f"{root}/marts").current(STATS).select(*publish.MART_COLUMNS[STATS])
+        published = publish.open_mart(spark, STATS, f"{root}/published")
+        assert content(stored) == content(published) == expected
+    assert content(publish.open_mart(spark, HISTORY, f"{root}/published")) == content(marts.history_frame(spark, clean_dir))
+    assert content(publish.open_mart(spark, RATES, f"{root}/published")) == content(marts.on_time_frame(spark, clean_dir))
+
+
+def test_marts_switch_together_or_not_at_all(spark, clean_dir, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    train, bus = logs_of(spark, clean_dir, root)
+    store, archives = VersionedMarts(spark, f"{root}/marts"), (f"{root}/archive/train", f"{root}/archive/bus")
+    counts = full_refresh(train, bus, archives, store).collect()
+    before = {name: store.current_path(name) for name in (STATS, RATES)}
+    assert sum(r.row_count for r in counts if r.mart_name == STATS) == store.current(STATS).count()
+    with monkeypatch.context() as broken:
+        broken.setattr("transitlens.plans.refresh.ot_ops.on_time_rates", lambda rows: rows.select(F.raise_error(F.lit("broken off"))))
+        with pytest.raises(Exception, match="broken off"):
+            full_refresh(train, bus, archives, store)
+    assert {name: store.current_path(name) for name in (STATS, RATES)} == before
+
+    publish.export_marts(spark, clean_dir, f"{root}/published")
+    published = content(publish.open_mart(spark, HISTORY, f"{root}/published"))
+    with pytest.raises(Exception, match="broken off"):
+        publish.write_marts(store.current(RATES), store.current(HISTORY).limit(1), f"{root}/published",
+                            store.current(STATS).withColumn("mode", F.raise_error(F.lit("broken off"))))
+    assert content(publish.open_mart(spark, HISTORY, f"{root}/published")) == published

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from transitlens.operators.sequence import number_sessions, with_previous
+from transitlens.operators.sequence import number_sessions, with_next, with_previous
 
 BASE = dt.datetime(2026, 3, 1)
 
@@ -59,3 +59,15 @@ def test_numeric_order_column(spark):
     df = spark.createDataFrame([("r", s) for s in [0, 10, 3600, 3600, 7300, 90000, 90001]], "k string, sec bigint")
     got = with_previous(df, ["k"], "sec", out="prev").orderBy("sec", F.col("prev").asc_nulls_first()).collect()
     assert [r["prev"] for r in got] == [None, 0, 10, 3600, 3600, 7300, 90000]
+
+
+@pytest.mark.parametrize("seed,bucket", [(4, 3600), (5, 60)])
+def test_with_next_equals_a_search_of_all_targets(spark, seed, bucket):
+    points, targets = _random_points(seed, 600), _random_points(seed + 10, 300)
+    kind = "k string, s string, ts timestamp_ntz, id int"
+    got = with_next(spark.createDataFrame(points, kind), spark.createDataFrame(targets, kind), ["k", "s"], "ts", bucket_seconds=bucket)
+    times = {}
+    for k, s, t, _ in targets:
+        times.setdefault((k, s), []).append(t)
+    want = [(i, min((x for x in times.get((k, s), []) if x >= t), default=None)) for k, s, t, i in points]
+    assert sorted(map(tuple, got.select("id", "next_ts").collect())) == want

@@ -7,9 +7,10 @@ rows that do not parse are left out of those queries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlens.functions.time import epoch_second
 from transitlens.operators.sequence import with_previous
 
 WEEKDAY_COLUMNS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
@@ -159,3 +160,93 @@ def stop_headway_map(hw: DataFrame, stops: DataFrame) -> DataFrame:
     return (per_stop.join(s, "stop_id", "inner")
                     .select("mode", "stop_id", "stop_name", "stop_lat", "stop_lon", "observation_count",
                             "mean_headway_minutes", "routes"))
+
+
+def service_delivered(history: DataFrame, stop_times: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
+    """Planned arrivals and observed visits per route, stop and date.
+
+    Planned arrivals count at stops that were observed at all and from the
+    first to the last observed arrival. They are counted per service before
+    dates are joined, so stop times are never multiplied by dates; the counts
+    of the first and last date leave out what lies before or after.
+    """
+    bounds = history.agg(F.min("predicted_arrival").alias("first"), F.max("predicted_arrival").alias("last")).select(
+        F.to_date("first").alias("first_date"), (epoch_second("first") % 86400).alias("first_second"),
+        F.to_date("last").alias("last_date"), (epoch_second("last") % 86400).alias("last_second"))
+    first_date, first_second, last_date, last_second = bounds.first()
+    seconds = F.col("seconds") % 86400
+    begun, over = seconds >= F.lit(first_second), seconds <= F.lit(last_second)
+    lines = (stop_times.distinct().select("trip_id", "stop_id", arrival_seconds().alias("seconds"))
+             .where(F.col("seconds").isNotNull()).join(history.select("stop_id").distinct(), "stop_id", "left_semi"))
+    counts = (lines.join(trips.select("trip_id", F.col("route_id").alias("route"), "service_id").distinct(), "trip_id")
+              .groupBy("route", "stop_id", "service_id", F.floor(F.col("seconds") / 86400).cast("int").alias("later"))
+              .agg(F.count(F.lit(1)).alias("all"), F.count_if(begun).alias("begun"), F.count_if(over).alias("over"),
+                   F.count_if(begun & over).alias("both")))
+    date = F.date_add("service_date", F.col("later"))
+    count = (F.when((date == F.lit(first_date)) & (date == F.lit(last_date)), F.col("both"))
+             .when(date == F.lit(first_date), F.col("begun")).when(date == F.lit(last_date), F.col("over")).otherwise(F.col("all")))
+    keys = ["route", "stop_id", "arrival_date"]
+    planned = (counts.join(days, "service_id").where(date.between(F.lit(first_date), F.lit(last_date)))
+               .groupBy("route", "stop_id", date.alias("arrival_date")).agg(F.sum(count).alias("planned_arrivals"))
+               .where("planned_arrivals > 0"))
+    observed = (history.where(F.col("route").isNotNull() & F.col("stop_id").isNotNull())
+                .groupBy("route", "stop_id", F.to_date("predicted_arrival").alias("arrival_date"))
+                .agg(F.count(F.lit(1)).alias("observed_visits")))
+    return (planned.join(observed, keys, "full_outer").na.fill(0, ["planned_arrivals", "observed_visits"])
+            .select(*keys, "planned_arrivals", "observed_visits",
+                    F.try_divide("observed_visits", "planned_arrivals").alias("delivered_ratio")))
+
+
+# What is checked between the schedule tables, in report order.
+SCHEDULE_CHECKS = [
+    ("gtfs_stop_times", "unknown_trip"), ("gtfs_stop_times", "unknown_stop"), ("gtfs_stop_times", "bad_time"),
+    ("gtfs_stop_times", "time_order"), ("gtfs_trips", "unknown_route"), ("gtfs_trips", "unknown_service"),
+    ("gtfs_stops", "unknown_parent"), ("gtfs_calendar", "reversed_dates"),
+]
+
+_CLOCK = r"^\d{1,2}:[0-5]\d:[0-5]\d\z"
+
+
+def _clock(text: str) -> Column:
+    return F.when(F.col(text).rlike(_CLOCK), arrival_seconds(text))
+
+
+def out_of_order(stop_times: DataFrame) -> DataFrame:
+    """Stop times whose arrival lies before a departure from an earlier stop of the trip.
+
+    Departures are first reduced to the latest for each place in a trip; a
+    running maximum over these places then stands for all stops before.
+    """
+    number = F.when(F.col("stop_sequence").rlike(r"^\d+\z"), F.col("stop_sequence").try_cast("long"))
+    rows = stop_times.withColumns({"_place": number, "_arrival": _clock("arrival_time"), "_departure": _clock("departure_time")})
+    before = Window.partitionBy("trip_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    places = (rows.where(F.col("_place").isNotNull()).groupBy("trip_id", "_place").agg(F.max("_departure").alias("_latest"))
+              .select("trip_id", "_place", F.max("_latest").over(before).alias("_before")))
+    return rows.join(places, ["trip_id", "_place"]).where("_arrival < _before").select(*stop_times.columns)
+
+
+def broken_rows(stops: DataFrame, routes: DataFrame, trips: DataFrame, stop_times: DataFrame, calendar: DataFrame,
+                calendar_dates: DataFrame) -> DataFrame:
+    """The rows that break a check between the schedule tables: table_name, check_name, row (as JSON)."""
+
+    def unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+        ids = known.select(F.col(known.columns[0]).alias("_known")).distinct()
+        return rows.join(ids, F.col(column) == F.col("_known"), "left_anti")
+
+    def bad(column: str) -> Column:
+        return F.col(column).isNotNull() & ~F.col(column).rlike(_CLOCK)
+
+    found = [
+        unknown(stop_times, "trip_id", trips.select("trip_id")), unknown(stop_times, "stop_id", stops.select("stop_id")),
+        stop_times.where(bad("arrival_time") | bad("departure_time")), out_of_order(stop_times),
+        unknown(trips, "route_id", routes.select("route_id")),
+        unknown(trips, "service_id", calendar.select("service_id").unionByName(calendar_dates.select("service_id"))),
+        unknown(stops.where(F.col("parent_station").isNotNull()), "parent_station", stops.select("stop_id")),
+        calendar.where(_date("end_date") < _date("start_date")),
+    ]
+    out = None
+    for (table, check), rows in zip(SCHEDULE_CHECKS, found, strict=True):
+        rows = rows.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                           F.to_json(F.struct(*rows.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -120,3 +120,29 @@ def number_sessions(points: DataFrame, keys: Sequence[str], ts: str, gap_seconds
             })
             .drop(_KEY, _BUCKET, "_prev_in_bucket", "_prev_bucket_last", "_starts_before",
                   "_carried_start", "_is_start"))
+
+
+def with_next(points: DataFrame, targets: DataFrame, keys: Sequence[str], ts: str, out: str = "next_ts",
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``out``: the earliest ``ts`` of ``targets`` with the same ``keys`` at or after that of each point.
+
+    A forward as-of join. Points and targets run through one window per key and
+    time bucket, so they are never paired, and a busy key is spread over tasks.
+    NULL key values match each other; ``ts`` must not be NULL. Points without a
+    later target get NULL.
+    """
+    columns = points.columns
+    point = _with_key_and_bucket(points, keys, ts, bucket_seconds).withColumn("_target", F.lit(None).cast(dict(points.dtypes)[ts]))
+    target = _with_key_and_bucket(targets.select(*keys, ts).distinct(), keys, ts, bucket_seconds).withColumn("_target", F.col(ts))
+    both = point.withColumn("_is_point", F.lit(True)).unionByName(
+        target.withColumn("_is_point", F.lit(False)), allowMissingColumns=True)
+    # Read backwards, the least target so far is the next one; equal times share a frame.
+    onward = Window.partitionBy(_KEY, _BUCKET).orderBy(F.col(ts).desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    both = both.withColumn("_next_in_bucket", F.min("_target").over(onward)).where("_is_point")
+    first = target.groupBy(_KEY, _BUCKET).agg(F.min(ts).alias("_first"))
+    buckets = point.select(_KEY, _BUCKET).distinct().join(first, [_KEY, _BUCKET], "full_outer")
+    later = Window.partitionBy(_KEY).orderBy(F.col(_BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(_KEY, _BUCKET, F.min("_first").over(later).alias("_next_bucket_first"))
+    return (both.join(buckets, [_KEY, _BUCKET])
+                .withColumn(out, F.coalesce("_next_in_bucket", "_next_bucket_first")).select(*columns, out))

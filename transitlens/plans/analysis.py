@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlens.operators import headways as hw_ops
 from transitlens.operators import on_time as ot_ops
-from transitlens.operators import visits
+from transitlens.operators import transfers, visits
 from transitlens.functions.numeric import percent_tenths
 from transitlens.operators.staging import combine_modes
 from transitlens.plans.marts import observations_frame, staged, stored_mart
@@ -137,3 +137,8 @@ def stop_on_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count_if(F.col("is_delayed")).alias("delayed_count"))
                .withColumns({"pct_on_time": percent_tenths("on_time_count", "observation_count"),
                              "pct_delayed": percent_tenths("delayed_count", "observation_count")}))
+
+
+def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that riders wait when they change routes at a stop, and how often no connection comes."""
+    return transfers.transfer_waits(history_frame(spark, data_dir))

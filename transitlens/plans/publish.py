@@ -1,8 +1,8 @@
 """Publishing the dashboard marts and opening them again.
 
 Three marts are published: ``on_time_by_route_hour``, ``arrival_history`` and
-``headway_stats`` (the headway table itself stays internal). Each goes to its
-own folder under a root, replacing the earlier copy. Publishing is gated on
+``headway_stats`` (the headway table itself stays internal). All three switch
+together, so a dashboard never mixes old and new ones. Publishing is gated on
 the data checks; exporting is not.
 """
 
@@ -18,7 +18,7 @@ from transitlens.operators import visits
 from transitlens.operators.quality import quality_checks as run_checks
 from transitlens.plans.marts import history_frame, on_time_frame, staged
 from transitlens.session import dataset_root
-from transitlens.sources.marts import replace_table, try_read_parquet
+from transitlens.sources.marts import VersionedMarts, try_read_parquet
 from transitlens.sources.tables import MART_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -40,12 +40,18 @@ def published_root(spark: SparkSession, data_dir: str) -> str:
 
 def write_marts(on_time: DataFrame, history: DataFrame, root: str,
                 stats: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Write the three marts under ``root``; without ``stats``, statistics are built from the stored visits."""
-    out = {"on_time_by_route_hour": replace_table(on_time, f"{root}/on_time_by_route_hour"),
-           "arrival_history": replace_table(history, f"{root}/arrival_history")}
+    """Store new versions of the three marts under ``root`` and switch readers to all of them at once.
+
+    Without ``stats``, statistics are built from the stored visits. If a write
+    fails, readers keep the marts they had.
+    """
+    update = VersionedMarts(on_time.sparkSession, root).update()
+    out = {"on_time_by_route_hour": update.write(on_time, "on_time_by_route_hour"),
+           "arrival_history": update.write(history, "arrival_history")}
     if stats is None:
         stats = hw_ops.headway_stats(hw_ops.headways(out["arrival_history"]))
-    out["headway_stats"] = replace_table(stats, f"{root}/headway_stats", PARTITIONS["headway_stats"])
+    out["headway_stats"] = update.write(stats, "headway_stats", PARTITIONS["headway_stats"])
+    update.switch()
     return out
 
 
@@ -68,15 +74,20 @@ def _is_stored_table(spark: SparkSession, table: str) -> bool:
 def open_mart(spark: SparkSession, name: str, root: str | None = None, table: str | None = None) -> DataFrame:
     """A published mart registered as a temporary view under its name.
 
-    Looks for the folder ``<root>/<name>`` first, which may be local or remote,
-    then for a catalog table (``table``, default the mart name). A mart that
+    Looks for a published version under ``root`` first, which may be local or
+    remote, then for a plain folder of that name and for a catalog table
+    (``table``, default the mart name). A mart that
     was never published is reported in the log and comes back empty, with
     its columns, instead of failing.
     """
     if name not in MART_SCHEMAS:
         raise ValueError(f"unknown mart {name!r}; expected one of {sorted(MART_SCHEMAS)}")
     table = table or name
-    df = try_read_parquet(spark, f"{root.rstrip('/')}/{name}") if root else None
+    df = VersionedMarts(spark, root).current(name, MART_SCHEMAS[name]) if root else None
+    if df is None and root:
+        df = try_read_parquet(spark, f"{root.rstrip('/')}/{name}")
+        if df is not None and "version" in df.columns:  # left by a publication that failed
+            df = None
     if df is None:
         if _is_stored_table(spark, table):
             df = spark.table(table)

@@ -677,3 +677,64 @@ SELECT mode, route, stop_id, hour_of_day, day_of_week, day_name, count(*)::BIGIN
        {_pct("count(*) FILTER (WHERE NOT is_delayed)", "count(*)")} AS pct_on_time,
        {_pct("count(*) FILTER (WHERE is_delayed)", "count(*)")} AS pct_delayed
 FROM observations GROUP BY mode, route, stop_id, hour_of_day, day_of_week, day_name"""
+
+TRANSFER_WAITS_SQL = "WITH " + HISTORY_CTES + """,
+v AS (SELECT mode, stop_id, route, destination, predicted_arrival AS t FROM arrival_history
+      WHERE route IS NOT NULL AND stop_id IS NOT NULL),
+services AS (SELECT DISTINCT mode, stop_id, route, destination FROM v),
+waits AS (
+    SELECT v.mode, v.stop_id, v.route AS from_route, s.route AS to_route, s.destination AS to_destination,
+           date_diff('minute', date_trunc('minute', v.t), date_trunc('minute', (
+               SELECT min(n.t) FROM v n WHERE n.mode = v.mode AND n.stop_id = v.stop_id AND n.route = s.route
+                  AND n.destination IS NOT DISTINCT FROM s.destination AND n.t >= v.t))) AS wait
+    FROM v JOIN services s ON s.mode = v.mode AND s.stop_id = v.stop_id AND s.route <> v.route)
+SELECT mode, stop_id, from_route, to_route, to_destination,
+       count(*) FILTER (WHERE wait <= 120)::BIGINT AS connections,
+       count(*) FILTER (WHERE wait IS NULL OR wait > 120)::BIGINT AS missed,
+       avg(wait) FILTER (WHERE wait <= 120) AS mean_wait_minutes,
+       quantile_cont(wait::DOUBLE, 0.9) FILTER (WHERE wait <= 120) AS p90_wait_minutes
+FROM waits GROUP BY ALL"""
+
+SERVICE_DELIVERED_SQL = "WITH " + HISTORY_CTES + "," + _SERVICE_DAYS_CTE + """,
+ends AS (SELECT min(predicted_arrival) AS a, max(predicted_arrival) AS b FROM arrival_history),
+lines AS (SELECT DISTINCT * FROM gtfs_stop_times WHERE regexp_full_match(arrival_time, '[0-9]+:[0-5][0-9]:[0-5][0-9]')),
+runs AS (SELECT DISTINCT trip_id, route_id, service_id FROM gtfs_trips),
+planned AS (
+    SELECT r.route_id AS route, l.stop_id, d.service_date::TIMESTAMP
+           + to_seconds(split_part(arrival_time, ':', 1)::BIGINT * 3600 + split_part(arrival_time, ':', 2)::BIGINT * 60
+                        + split_part(arrival_time, ':', 3)::BIGINT) AS t
+    FROM lines l JOIN runs r USING (trip_id) JOIN service_days d USING (service_id)
+    WHERE l.stop_id IN (SELECT stop_id FROM arrival_history WHERE stop_id IS NOT NULL)),
+arrivals AS (
+    SELECT route, stop_id, t::DATE AS arrival_date, 1 AS planned, 0 AS observed FROM planned, ends WHERE t BETWEEN a AND b
+    UNION ALL
+    SELECT route, stop_id, predicted_arrival::DATE, 0, 1 FROM arrival_history)
+SELECT route, stop_id, arrival_date, sum(planned)::BIGINT AS planned_arrivals, sum(observed)::BIGINT AS observed_visits,
+       sum(observed) / nullif(sum(planned), 0) AS delivered_ratio
+FROM arrivals WHERE route IS NOT NULL AND stop_id IS NOT NULL GROUP BY ALL"""
+
+SCHEDULE_CHECK_SQL = """
+WITH t AS (
+    SELECT *, row_number() OVER () AS id, try_cast(stop_sequence AS BIGINT) AS place,
+           CASE WHEN regexp_full_match(arrival_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]') THEN lpad(arrival_time, 8, '0') END AS a,
+           CASE WHEN regexp_full_match(departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]') THEN lpad(departure_time, 8, '0') END AS d
+    FROM gtfs_stop_times),
+found AS (
+    SELECT 'gtfs_stop_times' AS table_name, 'unknown_trip' AS check_name, count(*) AS failures FROM t
+    WHERE NOT EXISTS (SELECT 1 FROM gtfs_trips g WHERE g.trip_id = t.trip_id)
+    UNION ALL SELECT 'gtfs_stop_times', 'unknown_stop', count(*) FROM t
+    WHERE NOT EXISTS (SELECT 1 FROM gtfs_stops g WHERE g.stop_id = t.stop_id)
+    UNION ALL SELECT 'gtfs_stop_times', 'bad_time', count(*) FROM t
+    WHERE (a IS NULL AND arrival_time IS NOT NULL) OR (d IS NULL AND departure_time IS NOT NULL)
+    UNION ALL SELECT 'gtfs_stop_times', 'time_order', count(DISTINCT x.id)
+    FROM t x JOIN t y ON x.trip_id = y.trip_id AND y.place < x.place AND x.a < y.d
+    UNION ALL SELECT 'gtfs_trips', 'unknown_route', count(*) FROM gtfs_trips x
+    WHERE NOT EXISTS (SELECT 1 FROM gtfs_routes g WHERE g.route_id = x.route_id)
+    UNION ALL SELECT 'gtfs_trips', 'unknown_service', count(*) FROM gtfs_trips x
+    WHERE NOT EXISTS (SELECT 1 FROM gtfs_calendar g WHERE g.service_id = x.service_id)
+      AND NOT EXISTS (SELECT 1 FROM gtfs_calendar_dates g WHERE g.service_id = x.service_id)
+    UNION ALL SELECT 'gtfs_stops', 'unknown_parent', count(*) FROM gtfs_stops x
+    WHERE parent_station IS NOT NULL AND NOT EXISTS (SELECT 1 FROM gtfs_stops g WHERE g.stop_id = x.parent_station)
+    UNION ALL SELECT 'gtfs_calendar', 'reversed_dates', count(*) FROM gtfs_calendar
+    WHERE try_strptime(end_date, '%Y%m%d') < try_strptime(start_date, '%Y%m%d'))
+SELECT table_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed FROM found"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitlens.operators import schedule
 from transitlens.operators.monitoring import unknown_stop_ids
 from transitlens.plans.marts import stored_mart
-from transitlens.session import dataset_root
+from transitlens.session import dataset_root, fresh_folder
 from transitlens.sources.gtfs import load_gtfs
 from transitlens.sources.tables import read_raw_bus, read_raw_train, read_table
 
@@ -67,3 +67,26 @@ def unknown_stops(spark: SparkSession, data_dir: str) -> DataFrame:
            .unionByName(train.select(F.lit("train").alias("mode"), F.lit("station").alias("id_kind"),
                                      F.col("station_id").alias("stop_id"), "collected_at")))
     return unknown_stop_ids(ids, read_table(spark, data_dir, "gtfs_stops"))
+
+
+def service_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed visits against planned arrivals per route, stop and date, to find service that never ran."""
+    return schedule.service_delivered(stored_mart(spark, data_dir, "arrival_history"),
+                                      read_table(spark, data_dir, "gtfs_stop_times"),
+                                      read_table(spark, data_dir, "gtfs_trips"), service_days_frame(spark, data_dir))
+
+
+def schedule_check(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Check the schedule tables against each other; broken rows go to a quarantine folder with their check.
+
+    One row per check: table_name, check_name, failures, passed.
+    """
+    path = quarantine or fresh_folder(spark, data_dir, "schedule_quarantine")
+    names = ("stops", "routes", "trips", "stop_times", "calendar", "calendar_dates")
+    broken = schedule.broken_rows(*(read_table(spark, data_dir, f"gtfs_{name}") for name in names))
+    broken.write.partitionBy("check_name").parquet(path)
+    found = spark.read.schema("table_name string, row string, check_name string").parquet(path)
+    counts = found.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("failures"))
+    checks = spark.createDataFrame(schedule.SCHEDULE_CHECKS, "table_name string, check_name string")
+    return (checks.join(counts, ["table_name", "check_name"], "left").na.fill(0, ["failures"])
+            .withColumn("passed", F.col("failures") == 0))

@@ -8,6 +8,8 @@ Runs append new files and never rewrite earlier ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from transitlens.sources.marts import try_read_parquet
 from transitlens.sources.raw_log import LOAD, PARTITION, RawLog
 
 
-def read_archive(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, columns: list[str], schema: str, since: dt.date | None = None) -> DataFrame:
+    """The archived rows, on request only those collected on or after a date."""
     df = try_read_parquet(spark, path)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.select(*columns)
+    return (df if since is None else df.where(F.col(PARTITION) >= F.lit(since))).select(*columns)
 
 
 def archive_raw(log: RawLog, archive_path: str, cutoff: str) -> bool:

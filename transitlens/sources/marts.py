@@ -2,11 +2,11 @@
 
 Two ways to replace a mart:
 
-* :func:`replace_table` overwrites a folder in one write (rebuilt marts).
-* :class:`VersionedMarts` writes every refresh to a new version folder and
-  then appends one row to a small manifest table; the manifest append is the
-  commit point, so readers never see a half-written refresh and a failed
-  refresh leaves the previous version current.
+* :func:`replace_table` overwrites a folder in one write (tables loaded anew).
+* :class:`VersionedMarts` writes every refresh to new version folders and
+  then appends one file to a small manifest table; the manifest append is the
+  commit point, so readers never see a half-written refresh, several marts
+  switch together, and a failed refresh leaves all previous versions current.
 """
 
 from __future__ import annotations
@@ -69,10 +69,10 @@ class VersionedMarts:
         entry = self.current_entry(name)
         return None if entry is None else entry["path"]
 
-    def current(self, name: str) -> DataFrame | None:
-        """The current version of a mart, or None if it was never committed."""
+    def current(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """The current version of a mart, or None if it was never committed; one that may be empty needs its schema."""
         path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def changes(self, name: str) -> DataFrame | None:
         """The latest full version of a mart and all increments since, each row with its ``version``."""
@@ -85,6 +85,10 @@ class VersionedMarts:
         df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
         return df.withColumn("version", F.col("version").cast("string"))
 
+    def update(self) -> "MartUpdate":
+        """Start to store new versions of several marts, to be switched in together."""
+        return MartUpdate(self)
+
     def commit(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                kind: str = "full") -> DataFrame:
         """Write ``df`` as the next version of ``name`` and switch readers to it.
@@ -92,15 +96,35 @@ class VersionedMarts:
         ``kind`` records how the version was made (for example 'full' or
         'incremental'); it travels with the version in the manifest.
         """
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/version={version}"
+        update = self.update()
+        out = update.write(df, name, partition_by, kind)
+        update.switch()
+        return out
+
+
+class MartUpdate:
+    """New versions of one or more marts, which readers see together or not at all."""
+
+    def __init__(self, marts: VersionedMarts):
+        self.marts = marts
+        self.version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.written: list[tuple[str, str, str, str]] = []
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, kind: str = "full") -> DataFrame:
+        """Store ``df`` as the new version of ``name``, which readers don't see yet, and read it back."""
+        path = f"{self.marts.root}/{name}/version={self.version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame(
-            [(name, version, path, kind)], "mart string, version string, path string, kind string"
-        ).withColumn("committed_at", F.localtimestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        self.last_committed = path
-        return self.spark.read.parquet(path).select(*df.columns)
+        self.written.append((name, self.version, path, kind))
+        return self.marts.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def switch(self) -> None:
+        """Switch readers to all new versions, by a single file added to the manifest."""
+        if self.written:
+            entries = self.marts.spark.createDataFrame(
+                self.written, "mart string, version string, path string, kind string"
+            ).withColumn("committed_at", F.localtimestamp())
+            entries.coalesce(1).write.mode("append").parquet(self.marts.manifest_path)
+            self.marts.last_committed = self.written[-1][2]
