@@ -1,6 +1,7 @@
 """Token counts, encoding, packing and storage against the tokenizer libraries."""
 
 import functools
+import hashlib
 import os
 import zlib
 
@@ -11,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from transitlens.llm import byte_pairs, packing, token_counts, token_store
+from transitlens.llm import byte_pairs, jobs, packing, token_counts, token_store
 from transitlens.llm.texts import tokenizer_path
 
 PIECES, BYTES, WORDS = "piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -40,9 +41,7 @@ def library(name):
             else tokenizers.Tokenizer.from_file(path))
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(PARTS), max_size=60).map("".join))
-def test_encoders_equal_the_libraries(text):
+def check_encoders(text):
     counter, codec = token_counts.piece_counter(tokenizer_path(PIECES)), byte_pairs.byte_codec(tokenizer_path(BYTES))
     coder = packing.word_coder(tokenizer_path(WORDS))
     assert counter.count([text]) == [len(library(PIECES).encode(text))]
@@ -51,6 +50,32 @@ def test_encoders_equal_the_libraries(text):
     assert codec.decode(np.frombuffer(codec.encode([text])[0], np.int32).tolist()) == text
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=60).map("".join) | st.text(max_size=40))
+def test_encoders_equal_the_libraries(text):
+    check_encoders(text)
+
+
+def test_encoders_know_every_latin_letter():
+    for code in range(1, 0x250):
+        check_encoders(f"{chr(code)} c{chr(code)}ur {chr(code)}{chr(code)} A{chr(code)} 1{chr(code)}. -{chr(code)}")
+
+
+def test_jobs_return_digests_of_whole_documents(spark, tmp_path, byte_tokenizer):
+    # The credentials are made up for this test.
+    texts = {1: "Plain words, cœur.\n", 2: None, 4: 'é token = "abcdef123" AKIA' + "B" * 16 + " " + "0a" * 12}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in jobs.encoded_documents(spark, str(tmp_path)).collect():
+        ids = byte_tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = byte_tokenizer.decode(ids, skip_special_tokens=False)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
+            len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+    secrets = {r.doc_id: r for r in jobs.document_secrets(spark, str(tmp_path)).collect()}
+    spans = "assign:2:20,access:22:42,hex:43:67"
+    assert secrets[4][1:] == (1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert secrets[1][1:] == secrets[2][1:] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_token_counts(documents):
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECES))
     rows = token_counts.count_tokens(documents, tokenizer_path(PIECES), limit=1000).collect()

@@ -14,6 +14,7 @@ import functools
 import itertools
 import json
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -138,8 +139,21 @@ def round_trip(documents: DataFrame, path: str) -> DataFrame:
     """Every document's token ids and the text they decode to: doc_id, ids, decoded.
 
     Null texts count as empty: no ids and an empty text. Repeated rows stay,
-    and columns other than doc_id and text are not looked at. Nothing is
-    shuffled.
+    and columns other than doc_id and text are not looked at. Each text is
+    encoded once, and nothing is shuffled.
     """
-    coded = documents.select("doc_id", encode(F.coalesce("text", F.lit("")), path).alias("ids"))
-    return coded.withColumn("decoded", decode(F.col("ids"), path))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = byte_codec(path)
+        for batch in batches:
+            at = 0
+            for block in blocks(batch.column(1)):
+                ids = [np.frombuffer(x, np.int32) for x in codec.encode(block)]
+                texts = pa.array([codec.decode(x.tolist()) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(block)), list_array(np.concatenate(ids), [len(x) for x in ids]), texts],
+                    ["doc_id", "ids", "decoded"])
+                at += len(block)
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, ids array<int>, decoded string")

@@ -34,7 +34,7 @@ PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long
 
 
 # How the vocabulary splits a text in lower case, for the characters of LATIN.
-PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-įıſ]+|[0-9]|[^\sa-z0-9ß-öø-įıſ]+")
+PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-įı-ſ]+|[0-9]|[^\sa-z0-9ß-öø-įı-ſ]+")
 LATIN = re.compile("[\t\n\r -~À-įı-ſ]*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from transitlens.llm.components import connected_components
+from transitlens.llm.components import connected_components, join_uneven
 from transitlens.session import scratch_table
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))  # first bit and size
@@ -184,22 +184,29 @@ def links(prints: DataFrame, most: int = 4) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hexadecimal digits), component_id.
+    """One row per document: doc_id, fingerprint (16 hexadecimal digits), component_id, kept.
 
     component_id is the smallest doc_id that can be reached over links between
     fingerprints that differ in at most ``most`` bits. Texts without words,
     nulls included, have the fingerprint zero and are linked like any other.
     Repeated rows stay. Rows without a doc_id are linked, but never give their
-    group its id. Columns other than doc_id and text are not looked at.
+    group its id. kept marks the rows that stand for their group: those with its
+    component_id and, if texts of the group share that id, with the smallest
+    fingerprint among them. Columns other than doc_id and text are not looked at.
 
     Only fingerprints are shuffled, never texts, and equal ones are one node.
     """
     rows = scratch_table(documents.select("doc_id", simhash(F.col("text"), shingle).alias("print")))
-    prints = scratch_table(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(links(prints, most))
-    linked = prints.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = linked.join(least, "root").select("print", "component_id")
-    return (rows.join(groups, "print")
-            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+    prints = scratch_table(rows.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    roots = connected_components(links(prints.select("print"), most))
+    linked = scratch_table(prints.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first_id", "copies", F.coalesce("root", "print").alias("root")))
+    # Null ids come last, so a group without any id keeps its first fingerprint.
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "print"))
+    least = linked.groupBy("root").agg(first.alias("first"), F.count("*").alias("n"))
+    groups = join_uneven(linked.select("print", "copies", "root"), least, "root", linked.count()).select(
+        "print", F.col("first.first_id").alias("component_id"), F.col("first.print").alias("kept_print"),
+        F.col("copies").alias("n"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("print") == F.col("kept_print"))
+    return (join_uneven(rows, groups, "print", rows.count())
+            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", kept.alias("kept")))

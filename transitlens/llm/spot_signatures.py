@@ -35,15 +35,10 @@ def fingerprint(spots: Column) -> Column:
     return F.array_join(spots, " ")
 
 
-def likeness(a: Column, b: Column, least: float = 0.05) -> Column:
-    """The Jaccard similarity of two sets of signatures; two empty ones are alike.
-
-    Sets whose sizes alone keep it below ``least`` are not compared and get 0.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    common = F.size(F.array_intersect(a, b))
-    return (F.when(large == 0, 1.0).when(small < least * large, 0.0)
-            .otherwise(common / (small + large - common)))
+def likeness(a: Column, b: Column) -> Column:
+    """The Jaccard similarity of two sets of signatures; two empty ones are alike."""
+    common, both = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
+    return F.when(both == 0, 1.0).otherwise(common / (both - common))
 
 
 def spot_documents(documents: DataFrame) -> DataFrame:

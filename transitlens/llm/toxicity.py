@@ -1,10 +1,14 @@
 """Toxicity of texts from the character n-grams of their words.
 
-A word is the mean of the vectors of its character n-grams, and a linear
-softmax over the mean of a bag of words tells toxic texts from others. Vectors
-and softmax are trained together in numpy. Words never seen before, such as
-misspellings, share n-grams with known ones. The bag of a text holds its worst
-few words, so insults count alike in a short and in a long text.
+A word is the mean of the vectors of its character n-grams, a passage the mean
+of its words, and a linear softmax over that mean tells toxic passages from
+others. Vectors and softmax are trained together in numpy. Words never seen
+before, such as misspellings, share n-grams with known ones.
+
+Passages are short, so a few insults are not lost among the other words. A text
+is as toxic as its worst passage, but for every 200 passages one of the worst is
+passed over: long texts have more chances of a bad-looking passage, and clean
+texts should stay clean when they are joined.
 
 As everything up to the softmax is a mean, each n-gram adds a single number to
 the score. Tasks get those numbers, one per bucket, not the vectors.
@@ -24,9 +28,10 @@ from pyspark.sql.functions import arrow_udf
 from transitlens.llm.texts import WordCache, blocks
 
 WORD = re.compile(r"\w+")
-BAG = 3
+PASSAGE = 2  # words
+SHARE = 0.005  # of a text's passages that are passed over
 BUCKETS = 1 << 17
-SCHEDULE = (64, 32, 16, 8, 4, 3, 3, 3, 3, 3)  # words in a bag, turn by turn
+SCHEDULE = (64, 32, 16, 12, 8, 2, 2, 2, 2, 2)  # words in a passage, turn by turn
 STEPS = 40
 RATE = 1.0
 SIZES = (3, 4, 5, 6)
@@ -77,37 +82,56 @@ class ToxicityModel:
         return (np.bincount(owners, self.weights[buckets], len(words)) / count).tolist()
 
     def scores(self, texts: list[str], cache: WordCache) -> list[float]:
-        """The probability that the worst words of each text make it toxic."""
-        rows = [set(split_words(text)) for text in texts]
+        """The probability that the worst passages of each text make it toxic."""
+        rows = [split_words(text) for text in texts]
         cache.fill(rows)
-        bags = [sum(sorted(map(cache.__getitem__, row))[-BAG:]) / BAG + self.offset for row in rows]
-        return (1 / (1 + np.exp(-np.clip(bags, -30, 30)))).tolist()
+        words = np.fromiter((cache[word] for row in rows for word in row), float)
+        sizes = np.array([len(row) for row in rows])
+        passages, means = passage_means(words, sizes, PASSAGE)
+        # A text's passages stand together; the one that decides follows those that are worse.
+        count = np.bincount(passages, minlength=len(rows))
+        order = np.lexsort((-means, passages))
+        decides = np.minimum(np.cumsum(count) - count + (SHARE * count).astype(int), max(len(means) - 1, 0))
+        worst = np.where(count > 0, means[order][decides], 0) if len(means) else np.zeros(len(rows))
+        return (1 / (1 + np.exp(-np.clip(worst + self.offset, -30, 30)))).tolist()
+
+
+def passage_means(scores: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the mean score of each passage of ``length`` words; the last one of a text may be shorter.
+
+    Short passages count as if they were filled up with words of score 0.
+    """
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    starts = np.flatnonzero(place % length == 0)
+    return owners[starts], np.add.reduceat(scores, starts) / length if len(starts) else np.zeros(0)
 
 
-def worst_words(scores: np.ndarray, words: np.ndarray, owners: np.ndarray, texts: int, size: int) -> np.ndarray:
-    """The ``size`` words of each text with the highest scores; -1 fills up."""
-    order = np.lexsort((-scores[words], owners))
-    count = np.bincount(owners, minlength=texts)
-    place = np.arange(len(owners)) - np.repeat(np.cumsum(count) - count, count)
-    bags = np.full((texts, size), -1)
-    first = place < size
-    bags[owners[order][first], place[first]] = words[order][first]
-    return bags
+def worst_passages(scores: np.ndarray, words: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """The words of each text's passage with the highest mean score; -1 fills up."""
+    owners, means = passage_means(scores[words], sizes, length)
+    order = np.lexsort((-means, owners))
+    first = order[np.searchsorted(owners[order], np.arange(len(sizes)))] if len(sizes) else order
+    starts = np.cumsum(sizes) - sizes
+    passage = first - np.searchsorted(owners, np.arange(len(sizes)))
+    at = starts[:, None] + passage[:, None] * length + np.arange(length)
+    return np.where(at < (starts + sizes)[:, None], words[np.minimum(at, len(words) - 1)], -1)
 
 
 def train(texts: list[str], labels: list[int], seed: int = 0, dimensions: int = 8) -> ToxicityModel:
     """Fit a model to whole texts that are marked as toxic (1) or not (0).
 
-    Only few words of a toxic text are toxic. So the bags start large and are
-    filled again and again with the words that look worst so far, in both kinds
-    of text, until they have the size that scores use.
+    Only few words of a toxic text are toxic. So the model learns from one
+    passage of each text, toxic or not: the one that looks worst so far. Passages
+    start long and shrink to the length that scores use.
     """
-    marks = np.array(labels, float)
     vocabulary: dict[str, int] = {}
-    rows = [list({vocabulary.setdefault(word, len(vocabulary)) for word in split_words(text)}) for text in texts]
-    if not vocabulary or len(set(labels)) < 2:
+    rows = [[vocabulary.setdefault(word, len(vocabulary)) for word in split_words(text)] for text in texts]
+    marks = np.array([label for label, row in zip(labels, rows, strict=True) if row], float)
+    rows = [row for row in rows if row]
+    if len(set(marks.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0 if sum(labels) else -30.0)
-    words, owners = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), list(map(len, rows)))
+    words, sizes = np.concatenate(rows).astype(np.int64), np.array([len(row) for row in rows])
     grams, count = ngrams_by_word(list(vocabulary))
     first = np.cumsum(count) - count
 
@@ -118,7 +142,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0, dimensions: int =
     scores = random.random(len(vocabulary))
     toxic, clean = np.flatnonzero(marks == 1), np.flatnonzero(marks == 0)
     for size in SCHEDULE:
-        bags = worst_words(scores, words, owners, len(texts), size)
+        bags = worst_passages(scores, words, sizes, size)
         for _ in range(STEPS):
             batch = np.concatenate([random.choice(toxic, 128), random.choice(clean, 256)])
             row, slot = np.nonzero(bags[batch] >= 0)
