@@ -31,17 +31,22 @@ def drop_poor(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows that repeat this doc_id count once. Rows without a doc_id stay: nothing
-    tells them apart.
+    Rows that repeat a doc_id are told apart by their fingerprints, so different
+    texts under one id all stay and exact repeats count once. Rows without a
+    doc_id stay: nothing tells them apart.
     """
-    groups = simhash.near_duplicates(documents.where("doc_id is not null"))
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    named = documents.where("doc_id is not null")
+    groups = scratch_table(simhash.near_duplicates(named))
+    repeated = scratch_table(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    others = groups.where("not kept").select("doc_id").unionByName(repeated).distinct()
     kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    single = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return single.unionByName(kept.where("doc_id is null"))
+    texts = groups.where("kept").join(repeated, "doc_id", "left_semi").select("doc_id", "fingerprint").distinct()
+    digits = F.lower(F.lpad(F.hex(simhash.simhash(F.col("text"))), 16, "0"))
+    single = (named.join(repeated, "doc_id", "left_semi").withColumn("fingerprint", digits)
+              .join(texts, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"]))
+    return kept.unionByName(single.select(documents.columns))
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
