@@ -1,5 +1,6 @@
 """Streams equal their batch builds across batch boundaries, replays and restarts."""
 
+import datetime as dt
 import tempfile
 
 import pyarrow.parquet as pq
@@ -81,7 +82,7 @@ def test_visit_stream_over_many_batches(spark, data_root, sf0001, monkeypatch):
     tf, _, _ = _landing(data_root, "raw_train_arrivals")
     bf, _, _ = _landing(data_root, "raw_bus_predictions")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    state = VisitState(spark, f"{root}/state", key_buckets=8)
+    state = VisitState(spark, f"{root}/state")
     monkeypatch.setattr(visit_stream, "FOLD_AFTER", 3)
     t = read_landed(spark, tf, RAW_TRAIN_SCHEMA, max_files_per_trigger=1)
     b = read_landed(spark, bf, RAW_BUS_SCHEMA, max_files_per_trigger=1)
@@ -94,7 +95,7 @@ def test_visit_state_late_rows_join_visits(spark, sf0001):
     raw_t = spark.read.parquet(f"{sf0001}/raw_train_arrivals.parquet")
     raw_b = spark.read.parquet(f"{sf0001}/raw_bus_predictions.parquet")
     rows = candidates(raw_t, raw_b)
-    state = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), key_buckets=4)
+    state = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # Every other predicted minute first, the rest later: later rows bridge gaps between visits.
     odd = F.minute("predicted_arrival") % 2 == 1
     state.merge(rows.filter(odd))
@@ -104,6 +105,24 @@ def test_visit_state_late_rows_join_visits(spark, sf0001):
         history_frame(spark, sf0001).toPandas(), HISTORY_COLUMNS)
 
 
+def test_a_batch_reads_only_the_dates_it_can_change(spark, sf0001, capsys):
+    rows = candidates(spark.read.parquet(f"{sf0001}/raw_train_arrivals.parquet"),
+                      spark.read.parquet(f"{sf0001}/raw_bus_predictions.parquet"))
+    late = F.to_date("predicted_arrival") >= rows.select(F.to_date(F.max("predicted_arrival"))).scalar()
+    state = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    state.merge(rows.filter(~late))
+    first = state.merge(rows.filter(late))
+    old, new = state.marts.pieces("visits")[::-1]
+    assert old[1] == new[0]["since"] == first - dt.timedelta(hours=1)
+    state.spans(first).explain("formatted")
+    pruned, = [x for x in capsys.readouterr().out.splitlines() if "PartitionFilters" in x]
+    assert "last_date" in pruned and str(first.date()) in pruned
+    written = {r[0] for r in spark.read.parquet(new[0]["path"]).select("last_date").distinct().collect()}
+    assert written and min(written) >= old[1].date()
+    assert rows_of(state.history().toPandas(), HISTORY_COLUMNS) == rows_of(
+        history_frame(spark, sf0001).toPandas(), HISTORY_COLUMNS)
+
+
 def test_feed_stream_equals_batch_ingest_and_survives_restart(spark, data_root):
     d = f"{data_root}/sf0.01"
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -149,7 +168,7 @@ def test_interrupted_batches_lose_nothing(spark, sf0001):
     odd = F.minute("predicted_arrival") % 2 == 1
 
     rows = candidates(raw_t, raw_b)
-    visits = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), key_buckets=4)
+    visits = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     visits.merge(rows.filter(odd))
     before = rows_of(visits.history().toPandas(), HISTORY_COLUMNS)
     _break_off(visits, rows.filter(~odd))

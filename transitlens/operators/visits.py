@@ -13,7 +13,7 @@ session operator, and the best row per visit is a second partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.time import epoch_second
@@ -89,6 +89,35 @@ def history_from_points(points: DataFrame) -> DataFrame:
                   .select(*[F.col("latest")[c].alias(c) for c in HISTORY_COLUMNS]))
 
 
+def visit_spans(combined: DataFrame) -> DataFrame:
+    """First and last predicted arrival and latest row of each vehicle, stop and clock hour.
+
+    Arrivals within one clock hour always share a visit, so these spans are all
+    that :func:`merge_spans` needs. They are combined before the shuffle.
+    """
+    hour = F.floor(epoch_second("predicted_arrival") / VISIT_GAP_SECONDS)
+    return (combined.groupBy(*VISIT_KEYS, hour.alias("_hour"))
+                    .agg(F.min("predicted_arrival").alias("first_arrival"), F.max("predicted_arrival").alias("last_arrival"),
+                         F.max(latest_row_order()).alias("latest")).drop("_hour"))
+
+
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """Visits from spans of any number of sets of rows, as if all rows had come together.
+
+    No gap within a span is longer than a visit allows, so spans that overlap or
+    lie at most that far apart are one visit. Each set gives a vehicle at most
+    one span an hour at a stop, so a window holds few rows even for a busy one.
+    """
+    gap = F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS).cast("decimal(18,6)"))
+    in_order = Window.partitionBy(*VISIT_KEYS).orderBy("first_arrival", "last_arrival")
+    reached = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.when(F.col("_reached").isNull() | (F.col("first_arrival") > F.col("_reached") + gap), F.col("first_arrival"))
+    visit = F.last(start, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (spans.withColumn("_reached", reached).withColumn("_visit", visit)
+                 .groupBy(*VISIT_KEYS, F.col("_visit").alias("first_arrival"))
+                 .agg(F.max("last_arrival").alias("last_arrival"), F.max("latest").alias("latest")))
+
+
 def arrival_history(stg_train: DataFrame, stg_bus: DataFrame) -> DataFrame:
     """One row per vehicle visit to a stop, both modes: its most recently collected prediction."""
     return history_from_points(visit_points(combine_modes(stg_train, stg_bus)))

@@ -11,14 +11,15 @@ Two ways to replace a mart:
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "mart string, version string, path string, kind string, committed_at timestamp_ntz"
+MANIFEST_SCHEMA = "mart string, version string, path string, kind string, committed_at timestamp_ntz, since timestamp_ntz"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -74,30 +75,37 @@ class VersionedMarts:
         path = self.current_path(name)
         return None if path is None else (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
-    def changes(self, name: str) -> DataFrame | None:
-        """The latest full version of a mart and all increments since, each row with its ``version``."""
+    def pieces(self, name: str) -> list[tuple[Row, dt.datetime | None]]:
+        """The versions that make up a mart kept in pieces, newest first, each with its end.
+
+        Such a version replaces all rows from its ``since`` on and leaves the
+        earlier ones to the versions before it. A version counts up to the least
+        ``since`` of all later ones (None: without end).
+        """
         m = self._manifest()
-        rows = [] if m is None else m.filter(F.col("mart") == name).orderBy("version").collect()
-        starts = [i for i, row in enumerate(rows) if row["kind"] == "full"]
-        paths = [row["path"] for row in rows[starts[-1] if starts else 0:]]
-        if not paths:
-            return None
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
-        return df.withColumn("version", F.col("version").cast("string"))
+        found, end = [], None
+        for row in [] if m is None else m.filter(F.col("mart") == name).orderBy(F.col("version").desc()).collect():
+            if end is None or row["since"] is None or row["since"] < end:
+                found.append((row, end))
+                end = row["since"]
+            if row["since"] is None:
+                break
+        return found
 
     def update(self) -> "MartUpdate":
         """Start to store new versions of several marts, to be switched in together."""
         return MartUpdate(self)
 
     def commit(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-               kind: str = "full") -> DataFrame:
+               kind: str = "full", since: dt.datetime | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and switch readers to it.
 
         ``kind`` records how the version was made (for example 'full' or
-        'incremental'); it travels with the version in the manifest.
+        'incremental'); it travels with the version in the manifest. So does
+        ``since``, for marts kept in :meth:`pieces`.
         """
         update = self.update()
-        out = update.write(df, name, partition_by, kind)
+        out = update.write(df, name, partition_by, kind, since)
         update.switch()
         return out
 
@@ -108,23 +116,24 @@ class MartUpdate:
     def __init__(self, marts: VersionedMarts):
         self.marts = marts
         self.version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        self.written: list[tuple[str, str, str, str]] = []
+        self.written: list[tuple[str, str, str, str, dt.datetime | None]] = []
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, kind: str = "full") -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, kind: str = "full",
+              since: dt.datetime | None = None) -> DataFrame:
         """Store ``df`` as the new version of ``name``, which readers don't see yet, and read it back."""
         path = f"{self.marts.root}/{name}/version={self.version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.written.append((name, self.version, path, kind))
+        self.written.append((name, self.version, path, kind, since))
         return self.marts.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def switch(self) -> None:
         """Switch readers to all new versions, by a single file added to the manifest."""
         if self.written:
             entries = self.marts.spark.createDataFrame(
-                self.written, "mart string, version string, path string, kind string"
+                self.written, "mart string, version string, path string, kind string, since timestamp_ntz"
             ).withColumn("committed_at", F.localtimestamp())
             entries.coalesce(1).write.mode("append").parquet(self.marts.manifest_path)
             self.marts.last_committed = self.written[-1][2]
