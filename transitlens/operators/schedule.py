@@ -114,12 +114,23 @@ def headway_vs_schedule(hw: DataFrame, stop_times: DataFrame, trips: DataFrame,
     nothing was observed count with no observed headways. The mode of a route
     that was never observed is NULL.
     """
-    st = stop_times.distinct().select("trip_id", "stop_id", arrival_seconds().alias("_seconds"))
+    obs = (hw.select("mode", "route", "stop_id", F.to_date("predicted_arrival").alias("day"),
+                     F.hour("predicted_arrival").cast("long").alias("hour_of_day"), "headway_minutes")
+             .groupBy("mode", "route", "stop_id", "day", "hour_of_day")
+             .agg(F.count(F.lit(1)).alias("observed_gaps"), F.sum("headway_minutes").alias("_observed_sum")))
+    # A gap may begin on the day before. Services are placed on dates, and other dates dropped, before stop times are joined.
+    dates = obs.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("_date")).distinct()
+    later = F.floor(arrival_seconds() / 86400).cast("int").alias("_later")
+    placed = (stop_times.select("trip_id", later).where("_later is not null").distinct()
+              .join(trips.select("trip_id", "service_id"), "trip_id").select("service_id", "_later").distinct()
+              .join(days, "service_id").withColumn("_date", F.date_add("service_date", F.col("_later")))
+              .join(dates, "_date", "left_semi").select("service_id", "_later", "_date"))
+    st = stop_times.distinct().select("trip_id", "stop_id", arrival_seconds().alias("_seconds"), later)
     runs = (st.filter(F.col("_seconds").isNotNull())
               .join(trips.select("trip_id", "route_id", "direction_id", "service_id"), "trip_id")
-              .join(days, "service_id")
-              .withColumn("arrival_seconds", F.datediff("service_date", F.lit("1970-01-01").cast("date")).cast("long")
-                          * 86400 + F.col("_seconds")))
+              .join(placed, ["service_id", "_later"])
+              .withColumn("arrival_seconds", F.datediff("_date", F.lit("1970-01-01").cast("date")).cast("long")
+                          * 86400 + F.col("_seconds") % 86400))
     runs = with_previous(runs, ["route_id", "direction_id", "stop_id"], "arrival_seconds",
                          [F.col("trip_id").asc_nulls_last()], out="prev_seconds")
     gap = F.col("arrival_seconds") - F.col("prev_seconds")
@@ -129,10 +140,6 @@ def headway_vs_schedule(hw: DataFrame, stop_times: DataFrame, trips: DataFrame,
                                     F.floor(F.col("arrival_seconds") / 86400).cast("int")).alias("day"),
                          (F.floor(F.col("arrival_seconds") / 3600) % 24).cast("long").alias("hour_of_day"))
                 .agg(F.count(F.lit(1)).alias("planned_gaps"), F.sum(gap).alias("_planned_sum")))
-    obs = (hw.select("mode", "route", "stop_id", F.to_date("predicted_arrival").alias("day"),
-                     F.hour("predicted_arrival").cast("long").alias("hour_of_day"), "headway_minutes")
-             .groupBy("mode", "route", "stop_id", "day", "hour_of_day")
-             .agg(F.count(F.lit(1)).alias("observed_gaps"), F.sum("headway_minutes").alias("_observed_sum")))
     modes = obs.select("route", F.col("mode").alias("_mode")).distinct()
     plan = plan.join(obs.select("day").distinct(), "day", "left_semi").join(modes, "route", "left")
     both = (plan.alias("p").join(obs.alias("o"), (F.col("p._mode") == F.col("o.mode")) & F.expr(
