@@ -66,10 +66,19 @@ PRIVATE_KEY = (
 FORMAT_RULES = (
     Rule("private_key", PRIVATE_KEY),
     Rule("github", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36}"),
+    Rule("github", r"github_pat_[A-Za-z0-9_]{22,}"),
+    Rule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("huggingface", r"hf_[A-Za-z0-9]{34,}"),
+    Rule("npm", r"npm_[A-Za-z0-9]{36}"),
     Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # Credentials known by what stands before them.
+    Rule("aws_secret", r"""(aws_)?secret_?access_?key["']?\x20*[:=]\x20*["']?[A-Za-z0-9/+]{40}""", any_case=True),
+    Rule("bearer", r"""authorization["']?\x20*[:=]\x20*["']?bearer\x20+[A-Za-z0-9._~+/-]{16,}=*""", any_case=True),
+    Rule("url_password", r"(postgres|postgresql|mysql|mariadb|mongodb|mongodb\+srv|redis|rediss|amqp|amqps)://[^\s:/@]*:[^\s/@]+@",
+         any_case=True),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
