@@ -1,6 +1,7 @@
 """Streams equal their batch builds across batch boundaries, replays and restarts."""
 
 import datetime as dt
+import glob
 import tempfile
 
 import pyarrow.parquet as pq
@@ -190,3 +191,15 @@ def test_interrupted_batches_lose_nothing(spark, sf0001):
 
 def odd_observations():
     return F.minute("collected_at") % 2 == 1
+
+
+def test_small_files_share_a_batch(spark, data_root, sf0001):
+    """A backlog of many small files is worked off in few batches, and a batch writes few files."""
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("raw_train_arrivals", "raw_bus_predictions"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(6).write.parquet(f"{data}/{name}.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rates = streams.on_time_stream(spark, data, root)
+    assert rows_of(rates.toPandas(), ot_ops.RATE_COLUMNS) == rows_of(on_time_frame(spark, sf0001).toPandas(), ot_ops.RATE_COLUMNS)
+    assert len(OnTimeState(spark, f"{root}/state").marts.pieces("on_time_stream")) == 1
+    assert len(glob.glob(f"{root}/_checkpoint/commits/[0-9]*")) == 1

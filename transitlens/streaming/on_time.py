@@ -3,12 +3,11 @@
 Deduplication spans the whole stream, so the stream keeps its observations
 as state, stored by service date. A micro-batch
 
-1. stages its rows and takes the best (latest collected) row per observation
-   key (train: run, stop, arrival date; bus: vehicle, stop, predicted arrival);
-2. appends them to the stored observations;
-3. counts the service dates it touches anew, from the best row of each key,
-   and reads no other date;
-4. publishes the counts of all dates and the rates that follow from them, each
+1. stages its rows and appends them to the stored observations;
+2. counts the service dates it touches anew, from the best (latest collected)
+   row of each observation key (train: run, stop, arrival date; bus: vehicle,
+   stop, predicted arrival), and reads no other date;
+3. publishes the counts of all dates and the rates that follow from them, each
    as a new version.
 
 Nothing stored is ever overwritten. A batch that breaks off leaves the last
@@ -27,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlens.functions.numeric import percent_tenths
 from transitlens.operators import on_time as ot_ops
 from transitlens.operators.staging import stage_bus, stage_train
+from transitlens.session import scratch_table
 from transitlens.sources.marts import VersionedMarts
 from transitlens.sources.tables import MART_SCHEMAS
 
@@ -52,10 +52,6 @@ def bus_candidates(raw_bus: DataFrame) -> DataFrame:
                     F.col("predicted_arrival").alias("bus_arrival"), *ORDER)
 
 
-def best_per_key(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy(*OBS_KEY).agg(F.max(F.struct(*ORDER)).alias("best"))
-
-
 class OnTimeState:
     """Stored observations, counts by date and published rates under ``root``."""
 
@@ -67,14 +63,11 @@ class OnTimeState:
 
     def merge(self, candidates: DataFrame) -> None:
         """Store a batch of candidates and count the dates it touches anew."""
-        batch = best_per_key(candidates).persist()
-        try:
-            dates = [row.service_date for row in batch.select("service_date").distinct().collect()]
-            if not dates:
-                return
-            batch.write.mode("append").partitionBy("service_date").parquet(self.observations)
-        finally:
-            batch.unpersist()
+        batch = scratch_table(candidates.select(*OBS_KEY, F.struct(*ORDER).alias("best")), self.spark)
+        dates = [row.service_date for row in batch.select("service_date").distinct().collect()]
+        if not dates:
+            return
+        batch.write.mode("append").partitionBy("service_date").parquet(self.observations)
         date = F.col("service_date")
         touched = (F.coalesce(date.isin([d for d in dates if d is not None]), F.lit(False))
                    | (date.isNull() & F.lit(None in dates)))
