@@ -66,7 +66,7 @@ def delay_rate_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.stability_from_points(stored_mart(spark, data_dir, "visit_points"))
+    return visits.stability_from_hours(stored_mart(spark, data_dir, "visit_hours"))
 
 
 def prediction_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,8 @@ def prediction_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     p90 of the absolute error in seconds. Shows how far ahead the feeds can
     be trusted.
     """
-    errors = visits.errors_from_points(combine_modes(*staged(spark, data_dir)),
-                                       stored_mart(spark, data_dir, "visit_points"))
+    errors = visits.errors_from_hours(combine_modes(*staged(spark, data_dir)),
+                                       stored_mart(spark, data_dir, "visit_hours"))
     return (errors.withColumn("bucket_start", (F.floor(F.col("minutes_away") / 5) * 5).cast("long"))
                   .groupBy("mode", "route", "bucket_start")
                   .agg(F.count(F.lit(1)).alias("row_count"),

@@ -91,19 +91,18 @@ def combined_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.combine_modes(*staged(spark, data_dir))
 
 
-def visit_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered visit points (one per vehicle, stop and predicted arrival), stored for the session."""
-    return _store(spark, data_dir, "visit_points", visits.visit_points(combined_frame(spark, data_dir)))
+def visit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered visit hours (one per vehicle, stop and clock hour of arrival), stored for the session."""
+    return _store(spark, data_dir, "visit_hours", visits.visit_hours(combined_frame(spark, data_dir)))
 
 
 def visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.numbers_from_points(combined_frame(spark, data_dir),
-                                      stored_mart(spark, data_dir, "visit_points"))
+    return visits.numbers_from_hours(combined_frame(spark, data_dir), stored_mart(spark, data_dir, "visit_hours"))
 
 
 def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit table from the stored visit points (not itself stored)."""
-    return visits.history_from_points(stored_mart(spark, data_dir, "visit_points"))
+    """The visit table from the stored visit hours (not itself stored)."""
+    return visits.history_from_hours(stored_mart(spark, data_dir, "visit_hours"))
 
 
 def headways_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ def on_time_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BUILDERS = {
-    "visit_points": visit_points,
+    "visit_hours": visit_hours,
     "observations": observations,
     "arrival_history": arrival_history,
     "headways": headways,
@@ -177,8 +176,7 @@ _BUILDERS = {
 }
 
 _COLUMNS = {
-    "visit_points": [*visits.VISIT_KEYS, "predicted_arrival", "rows", "latest", "earliest", "visit_start",
-                     "visit_number"],
+    "visit_hours": visits.HOUR_COLUMNS,
     "observations": OBSERVATION_COLUMNS,
     "arrival_history": visits.HISTORY_COLUMNS,
     "headways": hw_ops.HEADWAY_COLUMNS,
