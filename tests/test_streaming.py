@@ -203,3 +203,12 @@ def test_small_files_share_a_batch(spark, data_root, sf0001):
     assert rows_of(rates.toPandas(), ot_ops.RATE_COLUMNS) == rows_of(on_time_frame(spark, sf0001).toPandas(), ot_ops.RATE_COLUMNS)
     assert len(OnTimeState(spark, f"{root}/state").marts.pieces("on_time_stream")) == 1
     assert len(glob.glob(f"{root}/_checkpoint/commits/[0-9]*")) == 1
+
+
+def test_visits_of_a_piece_stay_spread_over_tasks(spark, sf0001, capsys):
+    rows = candidates(spark.read.parquet(f"{sf0001}/raw_train_arrivals.parquet"),
+                      spark.read.parquet(f"{sf0001}/raw_bus_predictions.parquet"))
+    state = VisitState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    state.merge(rows)
+    state.spans().explain()
+    assert "Exchange hashpartitioning(version" not in capsys.readouterr().out
