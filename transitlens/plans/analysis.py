@@ -121,11 +121,14 @@ def prediction_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     errors = visits.errors_from_hours(combine_modes(*staged(spark, data_dir)),
                                        stored_mart(spark, data_dir, "visit_hours"))
-    return (errors.withColumn("bucket_start", (F.floor(F.col("minutes_away") / 5) * 5).cast("long"))
-                  .groupBy("mode", "route", "bucket_start")
-                  .agg(F.count(F.lit(1)).alias("row_count"),
-                       F.avg(F.col("error_seconds").cast("double")).alias("mean_abs_error_seconds"),
-                       F.percentile("error_seconds", 0.9).alias("p90_abs_error_seconds")))
+    # Equal errors are counted first, so the percentile takes few rows from each task.
+    counted = (errors.withColumn("bucket_start", (F.floor(F.col("minutes_away") / 5) * 5).cast("long"))
+                     .groupBy("mode", "route", "bucket_start", "error_seconds").agg(F.count(F.lit(1)).alias("_rows")))
+    total = F.sum(F.col("error_seconds") * F.col("_rows")).cast("double")
+    return (counted.groupBy("mode", "route", "bucket_start")
+                   .agg(F.sum("_rows").alias("row_count"),
+                        (total / F.sum("_rows")).alias("mean_abs_error_seconds"),
+                        F.percentile("error_seconds", 0.9, F.col("_rows")).alias("p90_abs_error_seconds")))
 
 
 def stop_on_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
