@@ -34,7 +34,7 @@ def test_visits_sort_only_dealt_out_rows(spark, sf0001):
     assert not steps_before_first_shuffle(visits.visit_hours(marts.combined_frame(spark, sf0001)), *SORTS)
 
 
-@pytest.mark.parametrize("job", [headways.headway_stats, headways.headway_percentiles])
+@pytest.mark.parametrize("job", [headways.headway_stats, headways.headway_percentiles, headways.approx_headway_percentiles])
 def test_percentiles_sort_only_dealt_out_rows(spark, tmp_path, job):
     columns = MART_SCHEMAS["headway_stats"].split(", observation_count")[0]
     spark.createDataFrame([], f"{columns}, headway_minutes bigint").write.parquet(f"{tmp_path}/headways")
