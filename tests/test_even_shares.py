@@ -34,8 +34,14 @@ def test_visits_sort_only_dealt_out_rows(spark, sf0001):
     assert not steps_before_first_shuffle(visits.visit_hours(marts.combined_frame(spark, sf0001)), *SORTS)
 
 
-@pytest.mark.parametrize("job", [headways.headway_stats, headways.headway_percentiles, headways.approx_headway_percentiles])
+@pytest.mark.parametrize("job", [headways.headway_stats, headways.headway_percentiles, headways.approx_headway_percentiles, headways.route_headway_rollup])
 def test_percentiles_sort_only_dealt_out_rows(spark, tmp_path, job):
     columns = MART_SCHEMAS["headway_stats"].split(", observation_count")[0]
     spark.createDataFrame([], f"{columns}, headway_minutes bigint").write.parquet(f"{tmp_path}/headways")
     assert not steps_before_first_shuffle(job(spark.read.parquet(f"{tmp_path}/headways")), *SORTS)
+
+
+def test_route_profile_weighs_repeated_headways(spark):
+    rows = [("bus", "8", 7, 1, m) for m in (4, 4, 4, 10, 20)]
+    hw = spark.createDataFrame(rows, "mode string, route string, hour_of_day bigint, day_of_week bigint, headway_minutes bigint")
+    assert [tuple(r)[4:] for r in headways.route_headway_rollup(hw).collect()] == [(5, 8.4, 16.0, 20)]
