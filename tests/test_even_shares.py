@@ -45,3 +45,8 @@ def test_route_profile_weighs_repeated_headways(spark):
     rows = [("bus", "8", 7, 1, m) for m in (4, 4, 4, 10, 20)]
     hw = spark.createDataFrame(rows, "mode string, route string, hour_of_day bigint, day_of_week bigint, headway_minutes bigint")
     assert [tuple(r)[4:] for r in headways.route_headway_rollup(hw).collect()] == [(5, 8.4, 16.0, 20)]
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/raw_bus_predictions.parquet")
+    assert not steps_before_first_shuffle(monitoring.duplicate_rows(raw, "bus"), "HashAggregate", *SORTS)

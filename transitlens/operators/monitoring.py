@@ -36,8 +36,11 @@ def poll_coverage(raw: DataFrame, mode: str) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:
-    """Per collection date: all rows, distinct rows (NULL equal to NULL) and extra copies."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Per collection date: all rows, distinct rows (NULL equal to NULL) and extra copies.
+
+    Few rows are copies, so they are dealt out before they are counted: no task holds all rows of a file.
+    """
+    copies = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (copies.groupBy(F.to_date("collected_at").alias("collected_date"))
                   .agg(F.sum("_copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
                   .select(F.lit(table_name).alias("table_name"), "collected_date",
