@@ -54,3 +54,18 @@ def test_route_profile_weighs_repeated_headways(spark):
 def test_copies_are_counted_after_rows_are_dealt_out(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/raw_bus_predictions.parquet")
     assert not steps_before_first_shuffle(monitoring.duplicate_rows(raw, "bus"), "HashAggregate", *SORTS)
+
+
+def test_appends_do_not_sort_rows_by_date(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    day = dt.datetime(2026, 3, 1)
+    rows = [(None,) * 10 + (day + dt.timedelta(days=i % 3),) for i in range(9)]
+    df = spark.createDataFrame(rows, RAW_BUS_SCHEMA)
+    writer = type(df.write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda *args, **kw: (seen.append(int(spark.conf.get(setting))), write(*args, **kw))[1])
+    log = RawLog(spark, f"{tmp_path}/log", RAW_BUS_COLUMNS, RAW_BUS_SCHEMA)
+    log.append(df)
+    assert seen and min(seen) > 1 and spark.conf.get(setting) == before
+    assert log.read().count() == 9

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.session import one_file_per_partition_open
 from transitlens.sources.marts import try_read_parquet
 from transitlens.sources.raw_log import LOAD, PARTITION, RawLog
 
@@ -39,8 +40,9 @@ def archive_raw(log: RawLog, archive_path: str, cutoff: str) -> bool:
     if archived is not None:
         already = archived.join(dates, PARTITION, "left_semi").select(*log.columns, LOAD)
         due = due.exceptAll(already)
-    (due.withColumn(PARTITION, F.to_date("collected_at"))
-        .write.mode("append").partitionBy(PARTITION).parquet(archive_path))
+    with one_file_per_partition_open(spark):
+        (due.withColumn(PARTITION, F.to_date("collected_at"))
+            .write.mode("append").partitionBy(PARTITION).parquet(archive_path))
     return True
 
 
