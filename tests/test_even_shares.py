@@ -38,7 +38,8 @@ def test_observations_sort_only_dealt_out_rows(spark, sf0001):
     assert not steps_before_first_shuffle(on_time.observations(*marts.staged(spark, sf0001)), *SORTS)
 
 
-@pytest.mark.parametrize("job", [headways.headway_stats, headways.headway_percentiles, headways.approx_headway_percentiles, headways.route_headway_rollup])
+@pytest.mark.parametrize("job", [headways.headway_stats, headways.headway_percentiles,
+                                 headways.approx_headway_percentiles, headways.route_headway_rollup])
 def test_percentiles_sort_only_dealt_out_rows(spark, tmp_path, job):
     columns = MART_SCHEMAS["headway_stats"].split(", observation_count")[0]
     spark.createDataFrame([], f"{columns}, headway_minutes bigint").write.parquet(f"{tmp_path}/headways")
