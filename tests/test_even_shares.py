@@ -1,12 +1,13 @@
 """Jobs deal rows out before they sort or gather them: a compact file can hold more rows than fit in one task."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from transitlens.operators import headways, monitoring, on_time, visits
 from transitlens.sources.raw_log import RawLog
-from transitlens.sources.tables import MART_SCHEMAS, RAW_BUS_COLUMNS, RAW_BUS_SCHEMA
+from transitlens.sources.tables import MART_SCHEMAS, RAW_BUS_COLUMNS, RAW_BUS_SCHEMA, RAW_TRAIN_SCHEMA
 from transitlens.plans import marts
 
 
@@ -70,3 +71,24 @@ def test_appends_do_not_sort_rows_by_date(spark, tmp_path, monkeypatch):
     log.append(df)
     assert seen and min(seen) > 1 and spark.conf.get(setting) == before
     assert log.read().count() == 9
+
+
+def shuffled_columns(df):
+    """The names of the columns that each shuffle of the plan moves."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", row) for row in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+
+
+def handmade_stages(spark, folder):
+    """Staged rows of a data folder that holds one bus, predicted twice for one arrival, and no trains."""
+    due = dt.datetime(2026, 3, 2, 8, 10)
+    rows = [("1", "8", "North", "7", "Main St", "Loop", due, due - dt.timedelta(minutes=m), False, "A", due - dt.timedelta(minutes=m))
+            for m in (9, 4)]
+    spark.createDataFrame(rows, RAW_BUS_SCHEMA).write.parquet(f"{folder}/raw_bus_predictions.parquet")
+    spark.createDataFrame([], RAW_TRAIN_SCHEMA).write.parquet(f"{folder}/raw_train_arrivals.parquet")
+    return marts.staged(spark, str(folder))
+
+
+def test_observations_are_moved_without_derived_columns(spark, tmp_path):
+    moved = shuffled_columns(on_time.observations(*handmade_stages(spark, tmp_path)))
+    assert moved and not any({"day_name", "hour_of_day", "day_of_week"} & set(columns) for columns in moved)
