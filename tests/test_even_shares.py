@@ -92,3 +92,9 @@ def handmade_stages(spark, folder):
 def test_observations_are_moved_without_derived_columns(spark, tmp_path):
     moved = shuffled_columns(on_time.observations(*handmade_stages(spark, tmp_path)))
     assert moved and not any({"day_name", "hour_of_day", "day_of_week"} & set(columns) for columns in moved)
+
+
+def test_gaps_move_each_service_key_once(spark, tmp_path):
+    spark.createDataFrame([], MART_SCHEMAS["arrival_history"]).write.parquet(f"{tmp_path}/visits")
+    moved = shuffled_columns(headways.headways(spark.read.parquet(f"{tmp_path}/visits")))
+    assert moved and not any({"route", "destination"} & set(columns) for columns in moved)
