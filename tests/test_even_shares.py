@@ -98,3 +98,10 @@ def test_gaps_move_each_service_key_once(spark, tmp_path):
     spark.createDataFrame([], MART_SCHEMAS["arrival_history"]).write.parquet(f"{tmp_path}/visits")
     moved = shuffled_columns(headways.headways(spark.read.parquet(f"{tmp_path}/visits")))
     assert moved and not any({"route", "destination"} & set(columns) for columns in moved)
+
+
+def test_visit_table_is_formed_without_storing_hours(spark, tmp_path):
+    handmade_stages(spark, tmp_path)
+    assert marts.arrival_history(spark, str(tmp_path)).count() == 1
+    stored = {name for _, folder, name, _ in marts._STORED if folder == str(tmp_path)}
+    assert stored == {"arrival_history"}

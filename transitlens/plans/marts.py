@@ -101,8 +101,8 @@ def visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit table from the stored visit hours (not itself stored)."""
-    return visits.history_from_hours(stored_mart(spark, data_dir, "visit_hours"))
+    """The visit table (the session's stored copy)."""
+    return stored_mart(spark, data_dir, "arrival_history")
 
 
 def headways_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,11 @@ def on_time_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the visit table and store it, replacing the previous build."""
-    return _store(spark, data_dir, "arrival_history", history_frame(spark, data_dir))
+    """Build the visit table and store it, replacing the previous build.
+
+    It is formed in one go, as rows dealt out for their visit hours need no other shuffle to become visits.
+    """
+    return _store(spark, data_dir, "arrival_history", visits.arrival_history(*staged(spark, data_dir)))
 
 
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
