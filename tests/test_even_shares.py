@@ -105,3 +105,21 @@ def test_visit_table_is_formed_without_storing_hours(spark, tmp_path):
     assert marts.arrival_history(spark, str(tmp_path)).count() == 1
     stored = {name for _, folder, name, _ in marts._STORED if folder == str(tmp_path)}
     assert stored == {"arrival_history"}
+
+
+def test_visits_are_formed_with_one_sort(spark, tmp_path):
+    plan = visits.arrival_history(*handmade_stages(spark, tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_visit_keeps_its_latest_row_from_any_hour(spark, tmp_path):
+    """Made-up polls of one bus: the first visit's latest row is due in the earlier of its two hours."""
+    def row(due, collected):
+        return ("1", "8", "North", "7", "Main St", "Loop", due, due - dt.timedelta(minutes=9), False, "A", collected)
+    day = dt.datetime(2026, 3, 2)
+    first, moved, later = (day + dt.timedelta(hours=h, minutes=m) for h, m in ((8, 55), (9, 5), (11, 0)))
+    rows = [row(first, first), row(moved, first - dt.timedelta(minutes=5)), row(later, first - dt.timedelta(minutes=1))]
+    spark.createDataFrame(rows, RAW_BUS_SCHEMA).write.parquet(f"{tmp_path}/raw_bus_predictions.parquet")
+    spark.createDataFrame([], RAW_TRAIN_SCHEMA).write.parquet(f"{tmp_path}/raw_train_arrivals.parquet")
+    history = visits.arrival_history(*marts.staged(spark, str(tmp_path)))
+    assert sorted(r["predicted_arrival"] for r in history.collect()) == [first, later]
